@@ -551,3 +551,69 @@ f AS (SELECT corr(listings, population) AS r, regr_slope(listings, population) A
 SELECT pref_code, listings, population, listings * 100000.0 / population AS per_100k, r, slope, intercept
 FROM j, f
 """
+
+
+def _cardinality_sql():
+    from parcelwise.sources.tables import LISTING_SCHEMA
+    parts = [f"SELECT '{f.name}' AS column_name, count(DISTINCT {f.name}) "
+             f"+ max(CASE WHEN {f.name} IS NULL THEN 1 ELSE 0 END) AS d FROM home_listings"
+             for f in LISTING_SCHEMA.fields]
+    return ("WITH c AS (" + "\nUNION ALL ".join(parts) + ")\n"
+            "SELECT column_name, CAST(d AS BIGINT) AS distinct, CASE WHEN d < 10 THEN 'low' "
+            "WHEN d <= 50 THEN 'medium' ELSE 'high' END AS class FROM c")
+
+
+CARDINALITY_CLASSES_SQL = _cardinality_sql()
+
+
+# ---------------------------------------------------------------------------
+# Whole-table profile
+
+
+def _column_profile(df: DataFrame, table_name: str, other_columns: set[str]) -> DataFrame:
+    """Per-column rows, nulls, distinct values (null counted once) and mode."""
+    pairs = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = c + F.lit(0.0)
+        pairs.append(F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("value")))
+    stacked = df.select(F.explode(F.array(*pairs)).alias("kv")).select("kv.*")
+    counts = stacked.groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
+    v, cnt = F.col("value"), F.col("cnt")
+    prof = counts.groupBy("column_name").agg(
+        F.sum(cnt).alias("rows"), F.coalesce(F.sum(F.when(v.isNull(), cnt)), F.lit(0)).alias("nulls"),
+        F.count("*").alias("distinct"),
+        F.min_by(v, F.when(v.isNotNull(), F.struct((-cnt).alias("c"), v.alias("v")))).alias("mode"),
+        F.coalesce(F.max(F.when(v.isNotNull(), cnt)), F.lit(0)).alias("mode_count"))
+    types = df.sparkSession.createDataFrame(
+        [(f.name, f.dataType.simpleString(), f.name in other_columns) for f in df.schema.fields],
+        "column_name string, dtype string, in_other boolean")
+    return prof.join(F.broadcast(types), "column_name").select(
+        F.lit(table_name).alias("table_name"), "column_name", "dtype", "rows", "nulls", "distinct",
+        "mode", "mode_count", "in_other")
+
+
+def _row_profile(df: DataFrame, table_name: str) -> DataFrame:
+    groups = df.groupBy(*df.columns).agg(F.count("*").alias("cnt"))
+    return groups.agg(F.sum("cnt").alias("rows"), F.count("*").alias("distinct")).select(
+        F.lit(table_name).alias("table_name"), F.lit("*").alias("column_name"), F.lit("row").alias("dtype"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        (F.coalesce("rows", F.lit(0)) - F.col("distinct")).alias("nulls"), "distinct",
+        F.lit(None).cast("string").alias("mode"), F.lit(0).cast("long").alias("mode_count"),
+        F.lit(True).alias("in_other"))
+
+
+def initial_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column-by-column profile of both listing tables, every stored row counted."""
+    home = read_table(spark, base_dir, "home_listings")
+    open_ = read_table(spark, base_dir, "open_listings")
+    parts = [_column_profile(home, "home_listings", set(open_.columns)), _row_profile(home, "home_listings"),
+             _column_profile(open_, "open_listings", set(home.columns)), _row_profile(open_, "open_listings")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    ratio = F.when(F.col("rows") > 0, F.round(F.col("nulls") / F.col("rows"), 4)).otherwise(F.lit(0.0))
+    return out.select("table_name", "column_name", "dtype", F.col("rows").cast("long"),
+                      F.col("nulls").cast("long"), ratio.cast("double").alias("null_ratio"),
+                      F.col("distinct").cast("long"), "mode", F.col("mode_count").cast("long"), "in_other")

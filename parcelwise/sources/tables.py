@@ -42,7 +42,7 @@ def distinct_listings(spark: SparkSession, base_dir: str,
                       columns: list[str] | None = None) -> DataFrame:
     """Priced listings, one row per ``listing_id`` (repeated exports collapsed)."""
     df = read_table(spark, base_dir, "home_listings")
-    if columns:
+    if columns is not None:
         df = df.select(*_unique(["listing_id", *columns]))
     return df.dropDuplicates(["listing_id"])
 
@@ -51,7 +51,7 @@ def open_listings(spark: SparkSession, base_dir: str,
                   columns: list[str] | None = None) -> DataFrame:
     """Listings to be priced; ``id`` is unique."""
     df = read_table(spark, base_dir, "open_listings")
-    if columns:
+    if columns is not None:
         df = df.select(*_unique(["id", *columns]))
     return df
 

@@ -8,7 +8,7 @@ distinct values rather than its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fitted lookup tables up to this many rows are broadcast to the join;
@@ -89,6 +89,70 @@ def top_k(counts: DataFrame, score: str, key: str, k: int, rank_col: str = "rank
     """
     top = counts.orderBy(F.col(score).desc(), F.col(key).asc()).limit(k)
     # k rows at most: the ranking window runs over the limited result only.
-    from pyspark.sql import Window
     w = Window.orderBy(F.col(score).desc(), F.col(key).asc())
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def exact_percentiles(df: DataFrame, value: str, probs: list[float], group: list[str] | None = None,
+                      prefix: str = "q", pieces: int | None = None) -> DataFrame:
+    """Exact linearly interpolated percentiles per group, with no group gathered in one task.
+
+    Works on ranks rather than per-group buffers, so a group holding a third
+    of all rows is split like any other:
+
+    1. distinct (group, value) pairs with their multiplicity (map-side combined);
+    2. each group's values cut into ``pieces`` value ranges at approximate
+       quantiles of its distinct values, so a hot group spans many tasks and
+       every row lands in the same piece however often the plan is run;
+    3. running counts inside each (group, piece), plus each piece's offset from
+       a small table of piece sizes (at most groups x pieces rows);
+    4. the value whose rank interval holds floor and ceil of (n - 1) * p, picked
+       by a max aggregate that combines map-side.
+
+    Percentile i is column ``{prefix}{i}``; null values are ignored and a group
+    with no values is absent. Matches Spark's ``percentile`` and DuckDB's
+    ``quantile_cont``.
+    """
+    group = list(group or [])
+    spark = df.sparkSession
+    pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    d = (df.where(F.col(value).isNotNull())
+         .groupBy(*group, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_c")))
+    cuts = [(j + 1) / pieces for j in range(pieces - 1)]
+    if cuts:
+        bounds = d.groupBy(*group).agg(F.percentile_approx("_v", cuts).alias("_b"))
+        if group:
+            bounds, _ = lookup(bounds)
+            d = d.join(bounds, group, "left")
+        else:
+            row = bounds.first()
+            d = d.withColumn("_b", F.array(*[F.lit(float(b)) for b in (row["_b"] or [])]).cast("array<double>"))
+        d = d.withColumn("_piece", F.size(F.filter("_b", lambda b: b < F.col("_v")))).drop("_b")
+    else:
+        d = d.withColumn("_piece", F.lit(0))
+    key = [*group, "_piece"]
+    d = (d.withColumn("_end", F.sum("_c").over(
+        Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_pc", F.sum("_c").over(Window.partitionBy(*key))))
+    sizes = d.groupBy(*key).agg(F.first("_pc").alias("_pc"))
+    before = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (sizes.withColumn("_off", F.coalesce(F.sum("_pc").over(before), F.lit(0)))
+             .withColumn("_n", F.sum("_pc").over(Window.partitionBy(*group))).drop("_pc"))
+    sizes, _ = lookup(sizes)
+    d = d.join(sizes, key)
+    end = F.col("_off") + F.col("_end")
+    start = end - F.col("_c")
+    picks = [F.min("_n").alias("_n")]
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picks.append(F.max(F.when((start <= lo) & (lo < end), F.col("_v"))).alias(f"_lo{i}"))
+        picks.append(F.max(F.when((start <= hi) & (hi < end), F.col("_v"))).alias(f"_hi{i}"))
+    agg = d.groupBy(*group).agg(*picks)
+    out = []
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(f"{prefix}{i}"))
+    return agg.select(*group, *out)

@@ -78,6 +78,20 @@ def listing_splits(spark: SparkSession, base_dir: str, columns: list[str],
     return train.unionByName(test)
 
 
+def run_predictions(spark: SparkSession, base_dir: str, split: str = "oof",
+                    run: str | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Predictions of earlier training runs for one split, optionally one run.
+
+    (run_name, split, listing_id) is unique, so no de-duplication is needed;
+    the split and run filters are pushed into the Parquet scan.
+    """
+    df = read_table(spark, base_dir, "run_predictions").where(F.col("split") == split)
+    if run is not None:
+        df = df.where(F.col("run_name") == run)
+    cols = columns or ["run_name", "listing_id", "fold", "actual", "predicted"]
+    return df.select(*cols)
+
+
 def survey_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """The land-price survey harmonised into one clean table.
 

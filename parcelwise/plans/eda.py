@@ -617,3 +617,25 @@ def initial_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("table_name", "column_name", "dtype", F.col("rows").cast("long"),
                       F.col("nulls").cast("long"), ratio.cast("double").alias("null_ratio"),
                       F.col("distinct").cast("long"), "mode", F.col("mode_count").cast("long"), "in_other")
+
+
+# ---------------------------------------------------------------------------
+# Approximate group quantiles
+
+
+def approx_city_price_quantiles(spark: SparkSession, base_dir: str, probs: tuple[float, ...] = (0.1, 0.5, 0.9),
+                                accuracy: int = 1000) -> DataFrame:
+    """Approximate price percentiles per city with an exact listing count.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per group, built
+    map-side and merged after the shuffle, so a city holding a tenth of all
+    listings costs one small summary per task rather than its raw prices.
+    The rank error is at most n / ``accuracy`` (0.1% by default), and every
+    returned value is a price that occurs in the group.
+    """
+    df = distinct_listings(spark, base_dir, ["addr1_1", "addr1_2", "money_room"])
+    q = F.percentile_approx("money_room", list(probs), accuracy)
+    out = df.groupBy("addr1_1", "addr1_2").agg(F.count("*").alias("n"), q.alias("_q"))
+    names = [f"p{round(p * 100)}" for p in probs]
+    return out.select("addr1_1", "addr1_2", "n",
+                      *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(names)])

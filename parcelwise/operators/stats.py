@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelwise.session import stage_table
+
 # Fitted lookup tables up to this many rows are broadcast to the join;
 # larger ones go through a shuffle join that adaptive execution can split.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -23,11 +25,15 @@ def _col(c) -> Column:
 def lookup(state: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
     """Materialise a fitted lookup table and choose how it is joined.
 
-    The table is cached and counted; when it has at most ``max_rows`` rows it
-    is returned with a broadcast hint, otherwise as is, so the join falls back
-    to a shuffle join. Returns (table, row count).
+    The table is written once to the shared checkpoint folder and counted.
+    That computes it once, survives lost executors, and replaces its lineage
+    by a plain scan, so attaching many fitted tables to one frame
+    grows that frame's plan by one join each instead of doubling it. When it
+    has at most ``max_rows`` rows it is returned with a broadcast hint,
+    otherwise as is, so the join falls back to a shuffle join. Returns
+    (table, row count).
     """
-    state = state.cache()
+    state = stage_table(state, "state")
     n = state.count()
     return (F.broadcast(state) if n <= max_rows else state), n
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.parcelwise.outputDir"
 
@@ -75,3 +75,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
     if not _is_local(spark):
         raise RuntimeError(f"set {OUTPUT_DIR_CONF} to a folder shared by the cluster")
     return tempfile.mkdtemp(prefix=f"parcelwise-{job}-")
+
+
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where a result is read by several later steps: it is computed once,
+    the read-back plan is a plain scan (lineage cut, so plans stay small),
+    and the files survive lost executors. One write, unlike
+    ``DataFrame.checkpoint``, which computes its input twice when not cached.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

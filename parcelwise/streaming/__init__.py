@@ -1,0 +1,8 @@
+"""Streaming: intentionally empty.
+
+Every input of this library is a whole table (a listing export, a yearly
+survey, a run's predictions), and no job keeps state across arrivals, uses
+event-time windows or handles late data. New exports are handled by rerunning
+the batch jobs over the new folder; the loaders collapse repeated exports, so
+a rerun over overlapping files gives the same result.
+"""

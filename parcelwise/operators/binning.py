@@ -1,8 +1,10 @@
 """Threshold binning: global and per-group percentile thresholds.
 
-Thresholds are linearly interpolated percentiles (Spark's exact
-``percentile``); a bin is the number of thresholds <= the value, duplicates
-kept, which ``Bucketizer`` cannot express because it needs distinct splits.
+Thresholds are exact, linearly interpolated percentiles computed by ranks
+(``stats.exact_percentiles``), so a group holding a third of the rows is
+split across tasks; a bin is the number of thresholds <= the value,
+duplicates kept, which ``Bucketizer`` cannot express because it needs
+distinct splits.
 """
 
 from __future__ import annotations
@@ -10,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.operators.stats import exact_percentiles
+
 
 def percentile_thresholds(train: DataFrame, column: str, percentiles) -> list[float]:
-    probs = F.array(*[F.lit(p / 100.0) for p in percentiles])
-    row = train.agg(F.percentile(F.col(column).cast("double"), probs).alias("th")).first()
-    return [float(x) for x in (row["th"] or [])]
+    probs = [p / 100.0 for p in percentiles]
+    row = exact_percentiles(train.select(F.col(column).cast("double").alias("_v")), "_v", probs).first()
+    return [float(row[f"q{i}"]) for i in range(len(probs))] if row else []
 
 
 def count_thresholds_le(value: Column, thresholds: Column) -> Column:
@@ -26,9 +30,10 @@ def count_thresholds_le(value: Column, thresholds: Column) -> Column:
 def fit_group_thresholds(train: DataFrame, column: str, group: str, percentiles, min_samples: int):
     """Global thresholds and a table of per-group thresholds for groups with enough values."""
     glob = percentile_thresholds(train, column, percentiles)
-    probs = F.array(*[F.lit(p / 100.0) for p in percentiles])
-    v = F.col(column).cast("double")
-    per = (train.where(F.col(group).isNotNull()).groupBy(group)
-           .agg(F.percentile(v, probs).alias("_th"), F.count(v).alias("_n"))
-           .where(F.col("_n") >= min_samples).drop("_n"))
+    probs = [p / 100.0 for p in percentiles]
+    rows = train.where(F.col(group).isNotNull()).select(group, F.col(column).cast("double").alias("_v"))
+    counts = rows.groupBy(group).agg(F.count("_v").alias("_n")).where(F.col("_n") >= min_samples)
+    th = exact_percentiles(rows, "_v", probs, [group])
+    per = (th.join(counts, group)
+           .select(group, F.array(*[F.col(f"q{i}") for i in range(len(probs))]).alias("_th")))
     return glob, per

@@ -63,8 +63,8 @@ def gbt_regressor(weight: str | None = None, **params) -> GBTRegressor:
 
 def gbt_classifier(**params) -> GBTClassifier:
     p = {**GBT_DEFAULTS, **params}
-    return GBTClassifier(featuresCol="features", labelCol="_label", predictionCol="_pred",
-                         probabilityCol="_prob", rawPredictionCol="_raw", **p)
+    est = GBTClassifier(featuresCol="features", labelCol="_label", predictionCol="_pred", **p)
+    return est.setProbabilityCol("_prob").setRawPredictionCol("_raw")
 
 
 def fit_folds(train: DataFrame, make_estimator: Callable[[], object], k: int, parallelism: int | None = None) -> list:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelwise.functions.columns import haversine_km, price_band, round_half_up_index, safe_div
-from parcelwise.operators.stats import complete_count, guarded_corr, lookup, top_k
+from parcelwise.operators.stats import complete_count, exact_percentiles, guarded_corr, lookup, top_k
 from parcelwise.sources.tables import distinct_listings, open_listings, read_table
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -438,8 +438,8 @@ def qq_table(spark: SparkSession, base_dir: str) -> DataFrame:
     side is the standard normal quantile, a constant per p.
     """
     series = _positive_price_series(spark, base_dir)
-    wide = series.groupBy("series").agg(
-        F.percentile("v", F.array(*[F.lit(p) for p in QQ_PROBS])).alias("q"))
+    qs = exact_percentiles(series, "v", list(QQ_PROBS), ["series"])
+    wide = qs.select("series", F.array(*[F.col(f"q{i}") for i in range(len(QQ_PROBS))]).alias("q"))
     normal = NormalDist()
     theo = F.array(*[F.lit(normal.inv_cdf(p)) for p in QQ_PROBS])
     probs = F.array(*[F.lit(p) for p in QQ_PROBS])

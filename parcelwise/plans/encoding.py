@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.columns import md5_bucket, post_full
 from parcelwise.operators import encoders as E
+from parcelwise.operators.stats import exact_percentiles
 from parcelwise.operators.binning import count_thresholds_le, fit_group_thresholds, percentile_thresholds
 from parcelwise.sources.tables import distinct_listings, listing_splits
 
@@ -481,10 +482,10 @@ def clip_scale_fill(spark: SparkSession, base_dir: str, columns: list[str] | Non
     columns = columns or ["house_area", "walk_distance1"]
     df = listing_splits(spark, base_dir, columns, k=None)
     train = df.where(E.is_train())
-    quart = train.agg(*[F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in columns]).first()
     fences = {}
     for c in columns:
-        q1, q3 = quart[c] if quart[c] else (None, None)
+        row = exact_percentiles(train.select(F.col(c).cast("double").alias("_v")), "_v", [0.25, 0.75]).first()
+        q1, q3 = (row["q0"], row["q1"]) if row else (None, None)
         if q1 is None:
             fences[c] = (0.0, 0.0)
         else:

@@ -452,11 +452,11 @@ def listing_load_validate(spark: SparkSession, base_dir: str, out_dir: str | Non
     others = [f.name for f in LISTING_SCHEMA.fields if f.name != "listing_id"]
     collapsed = raw.groupBy("listing_id").agg(
         F.count("*").alias("copies"), *[F.first(c).alias(c) for c in others])
-    judged = collapsed.withColumn("verdict", listing_verdict())
+    checked = collapsed.withColumn("verdict", listing_verdict())
     out_dir = out_dir or output_dir(spark, "listing_load_validate")
-    judged_path = os.path.join(out_dir, "judged")
-    judged.write.mode("errorifexists").parquet(judged_path)
-    back = spark.read.parquet(judged_path)
+    checked_path = os.path.join(out_dir, "checked")
+    checked.write.mode("errorifexists").parquet(checked_path)
+    back = spark.read.parquet(checked_path)
     cols = [f.name for f in LISTING_SCHEMA.fields]
     back.where(F.col("verdict") == "valid").select(*cols).write.mode("errorifexists").parquet(
         os.path.join(out_dir, "clean"))

@@ -16,6 +16,7 @@ import json
 import os
 import random
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -423,20 +424,22 @@ def hyperparameter_search(spark: SparkSession, base_dir: str, trials: int = 6, f
     table = stage_table(table, "search").withColumn("_label", F.log1p("y"))
     rng = random.Random(seed)
     history, first_scores = [], []
+    def fold_mape(params: dict, f: int) -> float | None:
+        model = ML.gbt_regressor(**params).fit(table.where(F.col("fold") != f))
+        scored = model.transform(table.where(F.col("fold") == f)).select(
+            F.col("y").alias("actual"), ML.LOG1P.inverse(F.col("_score")).alias("predicted"))
+        return _mape_of(scored)
+
     for t in range(trials):
         params = sample_params(rng)
-        scores, state = [], "complete"
-        for f in range(folds):
-            model = ML.gbt_regressor(**params).fit(table.where(F.col("fold") != f))
-            scored = model.transform(table.where(F.col("fold") == f)).select(
-                F.col("y").alias("actual"), ML.LOG1P.inverse(F.col("_score")).alias("predicted"))
-            scores.append(_mape_of(scored))
-            if f == 0:
-                prune = bool(first_scores) and scores[0] > statistics.median(first_scores)
-                first_scores.append(scores[0])
-                if prune:
-                    state = "pruned"
-                    break
+        first = fold_mape(params, 0)
+        prune = bool(first_scores) and first > statistics.median(first_scores)
+        first_scores.append(first)
+        scores, state = [first], "pruned" if prune else "complete"
+        if not prune:
+            # the remaining folds of a kept trial are fitted concurrently
+            with ThreadPoolExecutor(max_workers=folds - 1 or 1) as pool:
+                scores += list(pool.map(lambda f: fold_mape(params, f), range(1, folds)))
         history.append((t, params["maxDepth"], params["stepSize"], params["maxIter"],
                         params["minInstancesPerNode"], params["subsamplingRate"], state, len(scores),
                         float(np.mean(scores))))

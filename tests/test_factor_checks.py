@@ -62,7 +62,7 @@ def test_pca_and_svd_match_numpy(spark, request, which):
     assert abs(np.corrcoef(pcs.T)[0, 1]) < 1e-6
 
 
-def _binary_reference(rows, codes_of, k_max):
+def _numpy_factors(rows, codes_of, k_max):
     train = [codes_of(r) for r in rows if r[0] == "train"]
     vocab = sorted({c for cs in train for c in cs})
     index = {c: i for i, c in enumerate(vocab)}
@@ -105,7 +105,7 @@ def test_one_hot_svd_matches_numpy(spark, request, which):
     def codes_of(r):
         return [f"{c}=" + ("_" if v is None or v == "" else str(v)) for c, v in zip(cols, r[2:])]
 
-    ref, sing = _binary_reference(rows, codes_of, 10)
+    ref, sing = _numpy_factors(rows, codes_of, 10)
     _check_arrays(factors.one_hot_svd(spark, base).toPandas(), ref, sing, "f")
 
 
@@ -121,7 +121,7 @@ def test_multi_hot_svd_matches_numpy(spark, request, which):
     open_tags = duck(base, open_sql)
     rows = [("train", r.listing_id, list(r.tags)) for r in train_tags.itertuples()]
     rows += [("test", r.listing_id, list(r.tags)) for r in open_tags.itertuples()]
-    ref, sing = _binary_reference(rows, lambda r: r[2], 10)
+    ref, sing = _numpy_factors(rows, lambda r: r[2], 10)
     _check_arrays(factors.multi_hot_svd(spark, base).toPandas(), ref, sing, "svd")
 
 

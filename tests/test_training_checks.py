@@ -90,7 +90,7 @@ def test_importance_tables_given_fixed_importance(spark):
     assert removable == {"cnt_eki", "lp_price", "TE_post"}
     assert {r.feature for r in tr.removable_from(table, consider_std=False).collect()} == \
         {"cnt_eki", "lp_price", "TE_post"}
-    fam = {r.family: (r.sum, r.count) for r in tr.by_family(table.withColumnRenamed("mean", "importance")).collect()}
+    fam = {r["family"]: (r["sum"], r["count"]) for r in tr.by_family(table.withColumnRenamed("mean", "importance")).collect()}
     assert fam == {"target_encoding": (4.5, 2), "count": (0.0, 1), "landprice": (-1.0, 1), "geo": (2.0, 1),
                    "tags": (1.0, 1), "age": (1.0, 1), "other": (1.0, 1)}
     pos = spark.createDataFrame([("b", 3.0), ("a", 3.0), ("c", 2.0), ("d", 2.0)], "feature string, importance double")

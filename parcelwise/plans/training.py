@@ -634,17 +634,15 @@ def importance_across_models(spark: SparkSession, base_dir: str, agg: str = "mea
                                       F.count("*").cast("int").alias("n_models"))
 
 
-def model_importance(spark: SparkSession, base_dir: str, top_perm: int = 10) -> DataFrame:
-    """Gain and split importance of a run's fold models, with permutation importance of the top features.
+def model_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gain and split importance of a run's fold models, joined with permutation importance.
 
-    Permutation importance is computed for the ``top_perm`` features by gain
-    and is null for the rest.
+    The permutation table is the run's stored one (computed on first use),
+    so this job and ``permutation_importance`` share one computation.
     """
-    run, meta, models, train = _run_tables(spark, base_dir)
+    run = trained_run(spark, base_dir)
     imp = spark.read.parquet(os.path.join(run, "importance"))
-    top = [r["feature"] for r in imp.orderBy(F.col("gain").desc(), "feature").limit(top_perm).collect()]
-    transform = ML.TRANSFORMS[meta["transform"]]
-    perm = permutation_table(spark, models[0], train, meta["features"], transform, only=top)
+    perm = permutation_importance(spark, base_dir)
     return imp.join(perm.select("feature", F.col("mean").alias("perm")), "feature", "left") \
         .select("feature", "gain", "split", "perm")
 

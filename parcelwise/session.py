@@ -84,8 +84,11 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     the read-back plan is a plain scan (lineage cut, so plans stay small),
     and the files survive lost executors. One write, unlike
     ``DataFrame.checkpoint``, which computes its input twice when not cached.
+    The folder is removed when the session's JVM ends.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

@@ -52,7 +52,7 @@ def test_levels_find_every_earlier_suffix():
 
 
 def test_odd_rows(spark):
-    passage = "".join(chr(97 + i * i % 26) for i in range(130))
+    passage = "".join(random.Random(1).choices("abcdefgh", k=130))
     schema = "doc_id long, text string, at string, n int, _runs int, kept_too string"
     rows = [(4, passage, "x", 1, 2, None), (4, passage, "x", 1, 2, None), (None, passage + "!", None, None, None, None),
             (9, "see " + passage + " end", "", 0, 0, ""), (9, "another text under a used id", None, 1, 1, None)]

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from parcelwise.llm.blocks import joined_bytes, text_blocks
 from parcelwise.session import stage_table
@@ -283,6 +284,12 @@ def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", t
             .select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in ("kept", "n_removed", "n_spans")], "_cut.*"))
 
 
+@F.arrow_udf(StringType())
+def readable(data: pa.Array) -> pa.Array:
+    """Bytes as text, without characters that lost a part."""
+    return pa.array([x.as_buffer().to_pybytes().decode("utf-8", "ignore") if x.is_valid else None for x in data], pa.string())
+
+
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every text in ``documents`` without its repeated passages, as sizes and a checksum."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")

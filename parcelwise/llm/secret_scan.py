@@ -200,10 +200,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def _of_kinds(kinds: list[str]) -> Column:
+    return F.filter("secrets", lambda s: s.kind.isin(kinds))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every text in ``documents``: counts of the base kinds, and all spans as text."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
-    base = F.filter("secrets", lambda s: s.kind.isin([r.kind for r in BASE_RULES]))
-    counts = [F.size(F.filter("secrets", lambda s, k=r.kind: s.kind == k)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
+    base = _of_kinds([r.kind for r in BASE_RULES])
+    counts = [F.size(_of_kinds([r.kind])).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
     return with_secrets(docs).select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
                                      _listed(F.col("secrets")).alias("spans"))

@@ -38,10 +38,10 @@ def test_base_spans_match_plain_scans(spark):
     assert {"code_host", "url_login", "chat_token"} <= more
 
 
-def test_document_table(spark, small_dir):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
-    rows = document_secrets(spark, small_dir).collect()
-    assert len(rows) == len(texts)
+def test_document_table(spark, sf_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
+    rows = document_secrets(spark, sf_dir).collect()
+    assert len(rows) == len(texts) and any(r.n_assign for r in rows)
     for row in rows:
         want = brute(texts[row.doc_id])
         assert [s for s in row.spans.split(",") if s.split(":")[0] in PATTERNS] == want

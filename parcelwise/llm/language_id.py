@@ -124,7 +124,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     return docs.withColumn("language", predict(F.col(text_col)))
 
 
-def document_languages(spark: SparkSession, folder: str, rows: int = 1500, longest: int = 20_000) -> DataFrame:
+def document_languages(spark: SparkSession, folder: str, rows: int = 500, longest: int = 20_000) -> DataFrame:
     """Language of every text in ``documents``, learned from at most ``rows`` texts outside the held-out quarter."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text", "lang")
     model = fit_languages(sample_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), rows, longest))

@@ -121,7 +121,7 @@ def with_line_quality(docs: DataFrame, model: LineModel | None, text_col: str =
     return docs.withColumn("score", predict(F.col(text_col)))
 
 
-def document_scores(spark: SparkSession, folder: str, rows: int = 4000, longest: int = 20_000) -> DataFrame:
+def document_scores(spark: SparkSession, folder: str, rows: int = 2000, longest: int = 20_000) -> DataFrame:
     """Quality score of every text in ``documents``, learned from at most ``rows`` labelled texts outside the held-out quarter."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", F.col("quality").alias("label"))

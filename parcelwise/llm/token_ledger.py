@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm.vocabularies import BYTE_BPE, byte_encoding, vocabulary_file
-from parcelwise.session import checkpoint_dir
+from parcelwise.session import checkpoint_dir, stage_table
 
 LEDGER = "batch string, attempt string, source string, lang string, tokenizer string, documents long, tokens long"
 
@@ -30,6 +30,13 @@ def token_count(tokenizer: str):
     return count
 
 
+def counted(docs: DataFrame, tokenizers: tuple[str, ...] = (BYTE_BPE,), text_col: str = "text") -> DataFrame:
+    """Replace the text of ``docs`` by ``tokenizer`` and ``tokens``, one row for each tokenizer. A null text has no tokens."""
+    counts = F.array(*[F.struct(F.lit(t).alias("tokenizer"), token_count(t)(F.col(text_col)).alias("tokens")) for t in tokenizers])
+    others = [c for c in docs.columns if c not in (text_col, "tokenizer", "tokens")]
+    return docs.select(*others, F.inline(counts))
+
+
 def _entries(spark: SparkSession, ledger: str) -> DataFrame:
     """Committed subtotals. If two runs committed the same batch at once, one of them counts."""
     try:
@@ -42,21 +49,19 @@ def _entries(spark: SparkSession, ledger: str) -> DataFrame:
     return rows.join(first, ["batch", "attempt"], "left_semi")
 
 
-def commit(ledger: str, batch: str, changes: DataFrame, tokenizers: tuple[str, ...] = (BYTE_BPE,)) -> bool:
+def commit(ledger: str, batch: str, changes: DataFrame) -> bool:
     """Add a batch of changes to the ledger; False if the batch is there already.
 
-    ``changes`` has ``source``, ``lang``, ``text`` and ``sign``: 1 for a text that comes in, -1 for one that goes. A revised
-    document is two changes, its old text with -1 and its new one with 1. A batch that failed half-way left nothing and can be run again.
-    Null sources and languages have totals of their own, null texts count as documents without tokens, and changes
-    with a null sign are ignored. Repeated rows count each time. A batch without changes leaves no entry.
+    ``changes`` has ``source``, ``lang``, ``tokenizer``, ``tokens`` and ``sign``: 1 for a document that comes in, -1 for one that
+    goes. A revised count is two changes, the old count with -1 and the new one with 1. A batch that failed
+    half-way left nothing and can be run again. Null sources and languages have totals of their own, null counts are zero, and
+    changes with a null sign are ignored. Repeated rows count each time. A batch without changes leaves no entry.
     """
-    spark = changes.sparkSession
-    if not _entries(spark, ledger).where(F.col("batch") == batch).isEmpty():
+    if not _entries(changes.sparkSession, ledger).where(F.col("batch") == batch).isEmpty():
         return False
-    counts = F.array(*[F.struct(F.lit(t).alias("tokenizer"), token_count(t)("text").alias("n")) for t in tokenizers])
-    (changes.where("sign is not null").select("source", "lang", "sign", F.inline(counts))
-     .groupBy("source", "lang", "tokenizer")
-     .agg(F.sum(F.col("sign").cast("long")).alias("documents"), F.sum(F.col("sign") * F.col("n")).alias("tokens"))
+    sign = F.col("sign").cast("long")
+    (changes.where("sign is not null").groupBy("source", "lang", "tokenizer")
+     .agg(F.sum(sign).alias("documents"), F.sum(sign * F.coalesce("tokens", F.lit(0))).alias("tokens"))
      .select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), "source", "lang", "tokenizer", "documents", "tokens")
      .write.mode("append").parquet(ledger))
     return True
@@ -73,7 +78,8 @@ def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of ``documents`` after toxic ones are withdrawn: one batch of all texts, one of withdrawals."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "source", "lang", "text")
     toxic = spark.read.parquet(os.path.join(folder, "labels.parquet")).where("toxic = 1").select("doc_id")
+    counts = stage_table(counted(docs), "counts")
     ledger = os.path.join(checkpoint_dir(spark), f"token-ledger-{uuid.uuid4().hex}")
-    commit(ledger, "load", docs.withColumn("sign", F.lit(1)))
-    commit(ledger, "withdraw-toxic", docs.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1)))
+    commit(ledger, "load", counts.withColumn("sign", F.lit(1)))
+    commit(ledger, "withdraw-toxic", counts.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1)))
     return totals(spark, ledger)

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from parcelwise.llm.token_ledger import commit, document_token_totals, totals
+from parcelwise.llm.token_ledger import commit, counted, document_token_totals, totals
 from parcelwise.llm.vocabularies import byte_encoding, vocabulary_file
 
 
@@ -14,7 +14,7 @@ def result(df):
 
 def test_changes_add_up_once(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
-    make = lambda rows: spark.createDataFrame(rows, "source string, lang string, text string, sign int, tokens int")
+    make = lambda rows: counted(spark.createDataFrame(rows, "source string, lang string, text string, sign int, tokens int"))
     assert totals(spark, ledger).count() == 0
     first = make([("a", "en", "one two three", 1, 0), ("a", "en", "one two three", 1, 0), ("b", None, None, 1, None), (None, "de", "x", 1, 1), ("a", "en", "no sign", None, 1)])
     assert commit(ledger, "1", first) and not commit(ledger, "1", first)

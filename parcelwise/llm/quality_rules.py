@@ -63,7 +63,8 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
                           F.lit(0), lambda a, b: a + b)
     return (rows.withColumn("_windows", windows).drop("_fours").withColumn("_ranked", ranked).drop("_windows")
             .withColumn("_starts", F.sort_array(F.transform(again, lambda x: x.i))).drop("_ranked")
-            .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_starts"))
+            .withColumns({"n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"), "_row_id": F.monotonically_increasing_id()})
+            .drop("_starts"))
 
 
 def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,7 +109,8 @@ def judged(docs: DataFrame, ratios: list[float], text_col: str = "text", least_r
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     added = [*MEASURES, "base_failed", "log_ratio", "kept"]
     return (_with_repeated_words(rows).withColumn("base_failed", base)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio))
+            # the row id is never negative; as Spark moves no filter below it, a filter on the verdict doesn't compute the measures anew
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio) & (F.col("_row_id") >= 0))
             .select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in added], *added))
 
 

@@ -30,8 +30,8 @@ from pyspark.sql.types import StringType
 from parcelwise.llm.blocks import joined_bytes, text_blocks
 from parcelwise.session import stage_table
 
-BLOCK_BYTES = 2 << 20
-HELD_RUNS = 1 << 20
+BLOCK_BYTES = 1 << 20
+HELD_RUNS = 1 << 18
 BATCH_WINDOWS = 1 << 17
 ANCHOR_BYTES = 32
 BASE = 0x9E3779B97F4A7C15

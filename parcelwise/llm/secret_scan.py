@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 
 from parcelwise.llm.blocks import joined_bytes
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 512
 ALTERNATIVES = 64
 
 

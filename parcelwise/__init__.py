@@ -12,7 +12,7 @@ Sub-packages:
 * ``operators`` - fitted and stateless operators: encoders, binning, geo joins,
   profiling, evaluation, dimension reduction and model training.
 * ``plans``     - named end-to-end jobs over a folder of tables.
-* ``streaming`` - empty: every source is a whole table (see its docstring).
+* ``llm`` - text corpora for language-model training.
 """
 
 __version__ = "0.1.0"

@@ -47,7 +47,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     la1, lo1, la2, lo2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))
     a = (F.pow(F.sin((la2 - la1) / 2), 2)
          + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2))
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # least() skips nulls, which would turn a missing point into the far side of the globe
+    return F.when(a.isNotNull(), F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a))))
 
 
 def unit_xyz(lat, lon) -> tuple[Column, Column, Column]:

@@ -467,8 +467,9 @@ QQ_TABLE_SQL = (
 
 
 def target_correlations(spark: SparkSession, base_dir: str, target: str = "money_room") -> DataFrame:
-    """Pearson r of each numeric column with the price on pairwise-complete rows."""
+    """Pearson r of each numeric column with the price on pairwise-complete rows; NaN counts as missing."""
     df = distinct_listings(spark, base_dir)
+    df = df.withColumns({c: F.nanvl(c, F.lit(None)) for c, kind in df.dtypes if kind in ("double", "float")})
     cols = numeric_columns(df, exclude=("listing_id", target))
     row = df.agg(*[guarded_corr(c, target).alias(f"r_{c}") for c in cols],
                  *[complete_count(c, target).alias(f"n_{c}") for c in cols]).first()

@@ -278,7 +278,7 @@ def model_compare(spark: SparkSession, base_dir: str, baseline: str = BASELINE_R
     base = bands.where(F.col("run_name") == baseline).select("band", F.col("mape").alias("_bm"))
     base_pred = df.where(F.col("run_name") == baseline).select("listing_id", F.col("predicted").alias("_bp"))
     corr = (df.select("run_name", "listing_id", "predicted").join(base_pred, "listing_id")
-            .groupBy("run_name").agg(F.corr("predicted", "_bp").alias("corr_baseline"))
+            .groupBy("run_name").agg(F.try_divide(F.covar_pop("predicted", "_bp"), F.stddev_pop("predicted") * F.stddev_pop("_bp")).alias("corr_baseline"))
             .withColumn("band", F.lit("all")))
     return (bands.join(F.broadcast(base), "band", "left")
             .join(F.broadcast(corr), ["run_name", "band"], "left")

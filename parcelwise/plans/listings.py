@@ -64,7 +64,7 @@ def base_feature_columns(ref_year: str = "ref_year") -> dict:
         "built_year": built,
         "is_future": F.when(age_raw.isNotNull(), F.when(age_raw < 0, 1).otherwise(0)),
         "age": age.cast("int"),
-        "age_bin": F.least(F.floor(age / 5), F.lit(10)).cast("int"),
+        "age_bin": F.when(age.isNotNull(), F.least(F.floor(age / 5), F.lit(10))).cast("int"),
         "rural": rural,
         "old_large": flag(old & (area >= 80)),
         "old_rural": flag(old & (rural == 1)),
@@ -97,7 +97,7 @@ b AS (SELECT *, ref_year - built_year AS age_raw,
 SELECT listing_id, CAST(target_ym // 100 AS INTEGER) AS target_year, CAST(target_ym % 100 AS INTEGER) AS target_month,
   ref_year, built_year,
   CASE WHEN age_raw IS NULL THEN NULL WHEN age_raw < 0 THEN 1 ELSE 0 END AS is_future,
-  CAST(age AS INTEGER) AS age, CAST(least(age // 5, 10) AS INTEGER) AS age_bin, rural,
+  CAST(age AS INTEGER) AS age, CAST(CASE WHEN age IS NOT NULL THEN least(age // 5, 10) END AS INTEGER) AS age_bin, rural,
   CASE WHEN coalesce(age >= 35 AND house_area >= 80, false) THEN 1 ELSE 0 END AS old_large,
   CASE WHEN coalesce(age >= 35 AND rural = 1, false) THEN 1 ELSE 0 END AS old_rural,
   coalesce(money_sonota1, 0) + coalesce(money_sonota2, 0) + coalesce(money_sonota3, 0) AS sonota_sum,
@@ -131,8 +131,9 @@ def landmark_distances(spark: SparkSession, base_dir: str,
 
 
 def _hav_sql(lat, lon):
-    return (f"2 * 6371.0 * asin(sqrt(least(1.0, power(sin(radians({lat} - lat) / 2), 2) + cos(radians(lat)) * "
-            f"cos(radians({lat})) * power(sin(radians({lon} - lon) / 2), 2))))")
+    return ("CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN "
+            f"2 * 6371.0 * asin(sqrt(least(1.0, power(sin(radians({lat} - lat) / 2), 2) + cos(radians(lat)) * "
+            f"cos(radians({lat})) * power(sin(radians({lon} - lon) / 2), 2))))" + " END")
 
 
 LANDMARK_DISTANCES_SQL = (

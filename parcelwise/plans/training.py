@@ -349,7 +349,7 @@ def low_price_flags(spark: SparkSession, base_dir: str, share: float = 0.2) -> D
 
 def low_price_segment_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Out-of-fold predictions of a model trained only on the low-price segment."""
-    df = low_price_flags(spark, base_dir).where("segment AND money_room > 0")
+    df = low_price_flags(spark, base_dir).where("segment")
     table = df.select(F.col("listing_id").alias("row_id"), fold_of("listing_id", K, SEED).alias("fold"),
                       F.col("money_room").cast("double").alias("y"), *SIMPLE_FEATURES)
     table = stage_table(ML.assemble(table, SIMPLE_FEATURES), "segment")

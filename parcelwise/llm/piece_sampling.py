@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -24,8 +26,9 @@ from parcelwise.llm.vocabularies import vocabulary_file
 PIECE_BPE = "piece_bpe_32k.model"
 PARTS = re.compile(r" *[^ ]+| +")
 BLOCK_BYTES = 1 << 20
-HELD_PARTS = 200_000
+HELD_CHOICES = 6_000_000
 GRID = 1 << 24
+BREAK = "\0"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -44,69 +47,87 @@ class PieceLattice:
 
     def __init__(self, path: str, sharpness: float):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.data, self.pieces, self.bytes = [], {}, {}
+        self.data, self.bytes, sizes, weights = [], {}, [], []
+        self.finder = ahocorasick.Automaton()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
-            plain = b""
+            text, plain = "", b""
             if model.is_byte(i):
                 plain = bytes([int(piece[3:5], 16)])
                 self.bytes[plain[0]] = i
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or BREAK in piece):
                 text = piece.replace("▁", " ")
                 plain = text.encode()
-                self.pieces[text] = (i, (1 + len(self.pieces)) ** -sharpness)
+                self.finder.add_word(text, i)
             self.data.append(plain)
-        self.longest = max(map(len, self.pieces))
+            sizes.append(len(text))
+            weights.append(max(1, len(self.finder)) ** -sharpness)
+        self.finder.make_automaton()
+        # the last entries, at index -1, are for characters outside the vocabulary
+        self.sizes, self.weights = np.array(sizes + [1]), np.array(weights + [1e-6])
         self.clear()
 
     def clear(self) -> None:
+        """Forget all parts seen so far."""
         self.known: dict[str, int] = {}
-        self.last: list[int] = []  # by part: the node at its end
         self.nodes = 0
-        self.choice, self.piece, self.back = [], [], []
+        self.last = np.zeros(0, np.int64)  # by part: the node at its end
+        self.choice, self.piece, self.back = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
-    def add(self, part: str) -> int:
-        """Forward pass: for each place in a part, the pieces that end there and their running chances.
+    def add(self, parts: list[str]) -> None:
+        """Forward pass: for each place in each part, the pieces that end there and their running chances.
 
         The chance of a choice is stored with its node's number added, so that one sorted list serves all nodes. Chances are
         rounded to a grid that such sums represent exactly, whatever parts came before.
         """
-        base, mass = self.nodes, [1.0]
-        pieces, longest = self.pieces, self.longest
-        for end in range(1, len(part) + 1):
-            options = []
-            for start in range(max(0, end - longest), end):
-                found = pieces.get(part[start:end])
-                if found and mass[start]:
-                    options.append((start, found[0], mass[start] * found[1]))
-            if not any(start == end - 1 for start, _, _ in options) and part[end - 1] not in pieces:
-                options.append((end - 1, -1, mass[end - 1] * 1e-6))
-            total, running = sum(o[2] for o in options), 0.0
-            for start, piece, weight in options:
-                running += weight
-                self.choice.append(base + end + round(running / total * GRID) / GRID)
-                self.piece.append(piece)
-                self.back.append(end - start)
-            mass.append(total)
-            if total < 1e-200:
-                mass = [m * 1e200 for m in mass]
-        self.nodes += len(part) + 1
-        number = self.known[part] = len(self.last)
-        self.last.append(base + len(part))
-        return number
+        if not parts:
+            return
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        joined = BREAK + BREAK.join(parts)  # a part's first node lies at the break before it
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        last = np.cumsum(lengths + 1) - 1
+        depth = np.arange(len(joined)) - np.repeat(last - lengths, lengths + 1)
+        node, piece = np.fromiter(chain.from_iterable(self.finder.iter(joined)), np.int64).reshape(-1, 2).T
+        unknown = depth > 0
+        unknown[node[self.sizes[piece] == 1]] = False
+        unknown = np.flatnonzero(unknown)
+        node, piece = np.append(node, unknown), np.append(piece, np.full(len(unknown), -1))
+        longest = self.sizes.max()
+        order = np.argsort((depth[node] * len(joined) + node) * longest + longest - self.sizes[piece])
+        node, piece = node[order], piece[order]
+        size, weight = self.sizes[piece], self.weights[piece]
+        row = np.cumsum(np.diff(node, prepend=-1) != 0)
+        steps = np.searchsorted(depth[node], np.arange(1, lengths.max() + 2))
+        mass, chance = (depth == 0).astype(float), np.zeros(len(node))
+        for step, (a, b) in enumerate(zip(steps.tolist(), steps[1:].tolist()), 1):  # all parts at once, place by place
+            at, column, line = node[a:b], longest - size[a:b], row[a:b] - row[a]
+            running = np.zeros((line[-1] + 1, longest))
+            running[line, column] = mass[at - size[a:b]] * weight[a:b]
+            running = running.cumsum(axis=1)
+            total = running[line, -1]
+            chance[a:b] = running[line, column] / total
+            mass[at] = total
+            faint = at[total < 1e-200]
+            if len(faint):  # only the last few places are read again
+                mass[faint[:, None] - np.arange(min(step + 1, longest))] *= 1e200
+        order = np.argsort(node, kind="stable")
+        choice = self.nodes + node[order] + np.rint(chance[order] * GRID) / GRID
+        self.last = np.append(self.last, self.nodes + last)
+        self.choice = np.append(self.choice, choice)
+        self.piece = np.append(self.piece, piece[order].astype(np.int32))
+        self.back = np.append(self.back, size[order].astype(np.int32))
+        self.nodes += len(joined)
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
         """Draw one segmentation of each text; ``seeds`` has a 64-bit number for each."""
-        if len(self.known) > HELD_PARTS:
+        if len(self.choice) > HELD_CHOICES:
             self.clear()
-        known, parts, counts = self.known, [], []
-        for text in texts:
-            found = PARTS.findall(" " + text)
-            parts += [known[p] if p in known else self.add(p) for p in found]
-            counts.append(len(found))
-        choice, piece, back = np.array(self.choice), np.array(self.piece, np.int64), np.array(self.back, np.int64)
-        parts = np.array(parts, np.int64)
-        last = np.array(self.last, np.int64)
+        found = [PARTS.findall(" " + text) for text in texts]
+        counts = list(map(len, found))
+        found = list(chain.from_iterable(found))
+        self.add(sorted(set(found) - self.known.keys()))
+        parts = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        choice, piece, back, last = self.choice, self.piece, self.back, self.last
         first = last - np.diff(np.append(np.array([-1]), last)) + 1
         node, stop = last[parts], first[parts]
         size = node - stop
@@ -135,10 +156,13 @@ class PieceLattice:
 
     def _spelled(self, ids: np.ndarray, text: str, ends: np.ndarray) -> np.ndarray:
         """Replace each unknown character by its byte pieces."""
-        out = []
-        for piece, end in zip(ids.tolist(), ends.tolist()):
-            out += [piece] if piece >= 0 else [self.bytes[b] for b in text[end - 1].encode()]
-        return np.array(out, np.int32)
+        unknown = np.flatnonzero(ids < 0)
+        spelled = [text[end - 1].encode() for end in ends[unknown].tolist()]
+        repeats = np.ones(len(ids), np.int64)
+        repeats[unknown] = list(map(len, spelled))
+        out = np.repeat(ids, repeats)
+        out[out < 0] = [self.bytes[b] for b in b"".join(spelled)]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation."""

@@ -10,10 +10,10 @@ def segmentations(pieces, text, at=0):
     if at == len(text):
         yield (), 1.0
     for end in range(at + 1, len(text) + 1):
-        if text[at:end] in pieces.pieces:
-            i, weight = pieces.pieces[text[at:end]]
+        i = pieces.finder.get(text[at:end], None)
+        if i is not None:
             for rest, more in segmentations(pieces, text, end):
-                yield (i, *rest), weight * more
+                yield (i, *rest), pieces.weights[i] * more
 
 
 def test_draws_follow_the_weights():

@@ -13,7 +13,6 @@ import re
 from functools import lru_cache
 from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -25,9 +24,7 @@ from parcelwise.llm.vocabularies import vocabulary_file
 
 PIECE_BPE = "piece_bpe_32k.model"
 PARTS = re.compile(r" *[^ ]+| +")
-BLOCK_BYTES = 1 << 20
-HELD_CHOICES = 6_000_000
-GRID = 1 << 24
+BLOCK_BYTES = 3 << 20
 BREAK = "\0"
 
 
@@ -47,8 +44,7 @@ class PieceLattice:
 
     def __init__(self, path: str, sharpness: float):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.data, self.bytes, sizes, weights = [], {}, [], []
-        self.finder = ahocorasick.Automaton()
+        self.data, self.bytes, self.pieces, sizes, weights = [], {}, {}, [], []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             text, plain = "", b""
@@ -58,36 +54,49 @@ class PieceLattice:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or BREAK in piece):
                 text = piece.replace("▁", " ")
                 plain = text.encode()
-                self.finder.add_word(text, i)
+                self.pieces[text] = i
             self.data.append(plain)
             sizes.append(len(text))
-            weights.append(max(1, len(self.finder)) ** -sharpness)
-        self.finder.make_automaton()
+            weights.append(max(1, len(self.pieces)) ** -sharpness)
+        steps, whole = {}, {}  # a tree of letters: from a node by a letter to the next node
+        for text, i in self.pieces.items():
+            node = 0
+            for letter in text:
+                node = steps.setdefault(node << 21 | ord(letter), len(steps) + 1)
+            whole[node] = i
+        self.steps = np.array(sorted(steps))
+        self.next = np.array([steps[step] for step in sorted(steps)])
+        self.whole = np.array([whole.get(node, -1) for node in range(len(steps) + 1)])
         # the last entries, at index -1, are for characters outside the vocabulary
         self.sizes, self.weights = np.array(sizes + [1]), np.array(weights + [1e-6])
-        self.clear()
 
-    def clear(self) -> None:
-        """Forget all parts seen so far."""
-        self.known: dict[str, int] = {}
-        self.nodes = 0
-        self.last = np.zeros(0, np.int64)  # by part: the node at its end
-        self.choice, self.piece, self.back = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
-
-    def add(self, parts: list[str]) -> None:
+    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the last letter, and the piece, wherever a piece occurs in a text."""
+        letters = np.frombuffer((text + BREAK).encode("utf-32-le"), np.uint32).astype(np.int64)
+        at = np.arange(len(letters))
+        node, places, pieces = np.zeros_like(at), [], []
+        while len(at):
+            step = node << 21 | letters[at]
+            found = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[found] == step
+            at, node = at[known], self.next[found[known]]
+            piece = self.whole[node]
+            places.append(at[piece >= 0])
+            pieces.append(piece[piece >= 0])
+            at = at + 1
+        return np.concatenate(places), np.concatenate(pieces)
+
+    def choices(self, parts: list[str]) -> tuple[np.ndarray, ...]:
         """Forward pass: for each place in each part, the pieces that end there and their running chances.
 
-        The chance of a choice is stored with its node's number added, so that one sorted list serves all nodes. Chances are
-        rounded to a grid that such sums represent exactly, whatever parts came before.
+        These depend on the part alone, so it does not matter what else is in a block. Returns the last node of each
+        part, the first choice of each node, then chance, piece and length of each choice.
         """
-        if not parts:
-            return
-        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
         joined = BREAK + BREAK.join(parts)  # a part's first node lies at the break before it
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         last = np.cumsum(lengths + 1) - 1
         depth = np.arange(len(joined)) - np.repeat(last - lengths, lengths + 1)
-        node, piece = np.fromiter(chain.from_iterable(self.finder.iter(joined)), np.int64).reshape(-1, 2).T
+        node, piece = self.matches(joined)
         unknown = depth > 0
         unknown[node[self.sizes[piece] == 1]] = False
         unknown = np.flatnonzero(unknown)
@@ -111,23 +120,19 @@ class PieceLattice:
             if len(faint):  # only the last few places are read again
                 mass[faint[:, None] - np.arange(min(step + 1, longest))] *= 1e200
         order = np.argsort(node, kind="stable")
-        choice = self.nodes + node[order] + np.rint(chance[order] * GRID) / GRID
-        self.last = np.append(self.last, self.nodes + last)
-        self.choice = np.append(self.choice, choice)
-        self.piece = np.append(self.piece, piece[order].astype(np.int32))
-        self.back = np.append(self.back, size[order].astype(np.int32))
-        self.nodes += len(joined)
+        head = np.searchsorted(node[order], np.arange(len(joined)))
+        return last, head, chance[order], piece[order], size[order]
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
         """Draw one segmentation of each text; ``seeds`` has a 64-bit number for each."""
-        if len(self.choice) > HELD_CHOICES:
-            self.clear()
+        if not texts:
+            return []
         found = [PARTS.findall(" " + text) for text in texts]
         counts = list(map(len, found))
         found = list(chain.from_iterable(found))
-        self.add(sorted(set(found) - self.known.keys()))
-        parts = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
-        choice, piece, back, last = self.choice, self.piece, self.back, self.last
+        number = {part: i for i, part in enumerate(dict.fromkeys(found))}
+        parts = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
+        last, head, chance, piece, back = self.choices(list(number))
         first = last - np.diff(np.append(np.array([-1]), last)) + 1
         node, stop = last[parts], first[parts]
         size = node - stop
@@ -138,7 +143,12 @@ class PieceLattice:
         while len(live):
             place = (end[live] - before[text[live]]).astype(np.uint64)
             draw = mixed(seeds[text[live]] + place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
-            at = np.searchsorted(choice, node[live] + (draw.astype(np.float64) + 0.5) / GRID)
+            share = (draw.astype(np.float64) + 0.5) / (1 << 24)
+            at = head[node[live]]
+            later = np.flatnonzero(chance[at] < share)
+            while len(later):
+                at[later] += 1
+                later = later[chance[at[later]] < share[later]]
             keys.append(end[live].copy())
             found.append(piece[at])
             node[live] -= back[at]

@@ -10,7 +10,7 @@ def segmentations(pieces, text, at=0):
     if at == len(text):
         yield (), 1.0
     for end in range(at + 1, len(text) + 1):
-        i = pieces.finder.get(text[at:end], None)
+        i = pieces.pieces.get(text[at:end])
         if i is not None:
             for rest, more in segmentations(pieces, text, end):
                 yield (i, *rest), pieces.weights[i] * more

@@ -39,7 +39,7 @@ def attach(df: DataFrame, state: DataFrame, keys: list[str], null_safe: bool = F
     """Left-join a fitted state table on ``keys`` and drop its key columns."""
     renamed = state.select(*[F.col(k).alias(prefix + k) for k in keys],
                            *[c for c in state.columns if c not in keys])
-    renamed, _ = lookup(renamed)
+    renamed = lookup(renamed)
     out = df.join(renamed, _key_cond(df, renamed, keys, prefix, null_safe), "left")
     return out.drop(*[prefix + k for k in keys])
 

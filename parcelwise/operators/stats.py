@@ -13,57 +13,21 @@ from pyspark.sql import functions as F
 
 from parcelwise.session import stage_table
 
-# Fitted lookup tables up to this many rows are broadcast to the join;
-# larger ones go through a shuffle join that adaptive execution can split.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lookup(state: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
-    """Materialise a fitted lookup table and choose how it is joined.
-
-    The table is written once to the shared checkpoint folder and counted.
-    That computes it once, survives lost executors, and replaces its lineage
-    by a plain scan, so attaching many fitted tables to one frame
-    grows that frame's plan by one join each instead of doubling it. When it
-    has at most ``max_rows`` rows it is returned with a broadcast hint,
-    otherwise as is, so the join falls back to a shuffle join. Returns
-    (table, row count).
-    """
-    state = stage_table(state, "state")
-    n = state.count()
-    return (F.broadcast(state) if n <= max_rows else state), n
-
-
-def nearest_rank_quantiles(df: DataFrame, value: str, probs: list[float],
-                           group: list[str] | None = None, prefix: str = "q") -> DataFrame:
-    """Exact nearest-rank quantiles: the sorted element at round((n - 1) * p), halves up.
+def lookup(state: DataFrame) -> DataFrame:
+    """Materialise a fitted lookup table.
 
-    ``percentile_disc(p')`` returns the element at 0-based index ceil(n * p') - 1,
-    so asking for p' = (r + 0.5) / n returns exactly the element at index r.
-    Runs one aggregation for the counts and one for the values.
+    The table is written once to the shared checkpoint folder. That computes it
+    once, survives lost executors, and replaces its lineage by a plain scan, so
+    attaching many fitted tables to one frame grows that frame's plan by one
+    join each instead of doubling it. Spark broadcasts it if its files are small
+    enough and shuffles it otherwise.
     """
-    group = group or []
-    v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*group).agg(F.count(v).alias("_n"))
-    rows = counts.collect()
-    if not group:
-        n = rows[0]["_n"] if rows else 0
-        if n == 0:
-            return df.sparkSession.createDataFrame(
-                [tuple([None] * len(probs))],
-                ", ".join(f"{prefix}{i} double" for i in range(len(probs))))
-        exprs = []
-        for i, p in enumerate(probs):
-            r = int((n - 1) * p + 0.5)
-            pd_ = (r + 0.5) / n
-            exprs.append(F.expr(f"percentile_disc({pd_!r}) within group (order by `{value}`)")
-                         .cast("double").alias(f"{prefix}{i}"))
-        return df.where(v.isNotNull()).agg(*exprs)
-    raise NotImplementedError("grouped nearest-rank quantiles are not needed yet")
+    return stage_table(state, "state")
 
 
 def guarded_corr(a, b) -> Column:
@@ -128,7 +92,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], group: list
     if cuts:
         bounds = d.groupBy(*group).agg(F.percentile_approx("_v", cuts).alias("_b"))
         if group:
-            bounds, _ = lookup(bounds)
+            bounds = lookup(bounds)
             d = d.join(bounds, group, "left")
         else:
             row = bounds.first()
@@ -144,7 +108,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], group: list
     before = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (sizes.withColumn("_off", F.coalesce(F.sum("_pc").over(before), F.lit(0)))
              .withColumn("_n", F.sum("_pc").over(Window.partitionBy(*group))).drop("_pc"))
-    sizes, _ = lookup(sizes)
+    sizes = lookup(sizes)
     d = d.join(sizes, key)
     end = F.col("_off") + F.col("_end")
     start = end - F.col("_c")

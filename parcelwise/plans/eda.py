@@ -529,7 +529,7 @@ def per_capita_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings per prefecture against population, with the fitted line across prefectures."""
     counts = distinct_listings(spark, base_dir, ["addr1_1"]).groupBy("addr1_1").agg(
         F.count("*").alias("listings"))
-    pref, _ = lookup(read_table(spark, base_dir, "prefecture_stats", ["pref_code", "population"]))
+    pref = lookup(read_table(spark, base_dir, "prefecture_stats", ["pref_code", "population"]))
     joined = counts.join(pref, counts.addr1_1 == pref.pref_code, "inner").select(
         F.col("pref_code").cast("int").alias("pref_code"), "listings",
         F.col("population").cast("long").alias("population")).cache()

@@ -193,26 +193,17 @@ SELECT listing_id, raw / avg(raw) OVER () AS weight FROM r
 """
 
 
-# Samples up to this size use a per-partition top-n; larger ones rank exactly.
-TOP_N_SAMPLE_LIMIT = 1_000_000
-
-
 def row_sample(spark: SparkSession, base_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Seeded sample of n distinct listings without replacement.
 
     Each listing gets a seeded hash of its key and the n smallest hashes win:
-    a uniform draw, independent of partitioning and row order. Small n runs
-    as a per-partition top-n plus one merge; large n keeps rows whose exact
-    hash rank (computed bucket by bucket) is below n.
+    a uniform draw, independent of partitioning and row order. Ranks are
+    computed bucket by bucket, so no task holds the whole sample.
     """
     df = distinct_listings(spark, base_dir, ["target_ym", "money_room"])
-    h = F.xxhash64(F.lit(seed), F.col("listing_id"))
-    cols = ["listing_id", "target_ym", "money_room"]
-    if n <= TOP_N_SAMPLE_LIMIT:
-        return df.orderBy(h, F.col("listing_id")).limit(n).select(*cols)
-    hashed = df.withColumn("_h", h)
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col("listing_id")))
     ranked = exact_rank(hashed, [], F.col("_h"), "listing_id", F.shiftright(F.col("_h"), 48))
-    return ranked.where(F.col("pos") < n).select(*cols)
+    return ranked.where(F.col("pos") < n).select("listing_id", "target_ym", "money_room")
 
 
 def kfold_assign(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
@@ -273,7 +264,7 @@ def enrich_with_area_master(listings: DataFrame, area_master: DataFrame) -> Data
     """Left join of listings to the area master on its two integer codes."""
     master = area_master.select(F.col("addr1_1").cast("long").alias("_a1"),
                                 F.col("addr1_2").cast("long").alias("_a2"), "pref_name", "city_name")
-    master, _ = lookup(master)
+    master = lookup(master)
     cond = ((listings.addr1_1.cast("long") == master._a1) & (listings.addr1_2.cast("long") == master._a2))
     out = listings.join(master, cond, "left")
     return out.withColumn("matched", F.col("_a1").isNotNull()).drop("_a1", "_a2")
@@ -320,7 +311,7 @@ def build_city_dictionary(listings: DataFrame, area_master: DataFrame,
               .groupBy("addr1_1", "addr1_2")
               .agg(F.min_by("full_address", "listing_id").alias("address")))
     prefs = area_master.select(F.col("addr1_1").cast("long").alias("_p"), "pref_name").distinct()
-    prefs, _ = lookup(prefs)
+    prefs = lookup(prefs)
     j = sample.join(prefs, sample.addr1_1.cast("long") == prefs._p, "inner")
     s = F.regexp_replace("address", EDGE_SPACES, "")
     stripped = F.when(F.startswith(s, F.col("pref_name")),
@@ -376,7 +367,7 @@ FROM land_surveys
 
 def landprice_ratio_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Guarded price-trend ratios and log lot size per survey point-year."""
-    df = read_table(spark, base_dir, "land_surveys").dropDuplicates(["point_id", "survey_year"])
+    df = read_table(spark, base_dir, "land_surveys").distinct()
     fd = F.col("frontage") * F.col("depth")
     return df.select(
         "point_id", "survey_year",
@@ -404,7 +395,7 @@ def group_ratio_in_batch(spark: SparkSession, base_dir: str,
     """
     pts = survey_points(spark, base_dir).select("point_id", *group, "land_price")
     means = pts.groupBy(*group).agg(F.avg("land_price").alias("group_mean"))
-    means, _ = lookup(means.select(*[F.col(g).alias(f"_g_{g}") for g in group], "group_mean"))
+    means = lookup(means.select(*[F.col(g).alias(f"_g_{g}") for g in group], "group_mean"))
     cond = None
     for g in group:
         c = pts[g].eqNullSafe(means[f"_g_{g}"])

@@ -44,7 +44,7 @@ def distinct_listings(spark: SparkSession, base_dir: str,
     df = read_table(spark, base_dir, "home_listings")
     if columns is not None:
         df = df.select(*_unique(["listing_id", *columns]))
-    return df.dropDuplicates(["listing_id"])
+    return df.distinct()
 
 
 def open_listings(spark: SparkSession, base_dir: str,
@@ -99,7 +99,7 @@ def survey_points(spark: SparkSession, base_dir: str) -> DataFrame:
     rate computed from the stored prices where a year lacks it; then a stored
     land price of 0 becomes null.
     """
-    raw = read_table(spark, base_dir, "land_surveys").dropDuplicates(["point_id", "survey_year"])
+    raw = read_table(spark, base_dir, "land_surveys").distinct()
     change = F.coalesce(
         F.col("change_rate"),
         F.when(F.col("price_1y") > 0, (F.col("land_price") / F.col("price_1y") - 1) * 100))

@@ -41,9 +41,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: What follows the first line of a private key: all up to its END line or, where that is missing, the base64 lines. The
+#: last of these may have any length, so the word after a long one belongs to the key.
+KEY_GAP = r"""(?:\\[nrt]|[\s"'`+,;>#*|\\])"""
+KEY_BODY = (r"(?:(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+            rf"|(?:{KEY_GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{KEY_GAP}*+[A-Za-z0-9+/=]{{20,}}+)++(?:{KEY_GAP}++[A-Za-z0-9+/=]++)?|)")
 #: Formats of widely used credentials that the base rules do not name.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),

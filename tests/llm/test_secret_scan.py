@@ -1,5 +1,7 @@
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.llm.secret_scan import BASE_RULES, RULES, document_secrets, masked, trigram_query, with_secrets
@@ -55,6 +57,25 @@ def test_queries_hold_for_matches():
     assert all(trigram_query(r.pattern) for r in RULES if r.kind not in ("hex", "code_host"))
 
 
+@pytest.mark.parametrize("gap", ["\n", "\r\n", "\\n", " ", '"\n    "'])
+@pytest.mark.parametrize("end", ["-----END RSA PRIVATE KEY-----", "", "-----BEGIN CERTIFICATE-----"])
+def test_private_keys_are_masked_whole(spark, gap, end):
+    # random letters stand in for a key
+    lines = ["".join(random.Random(i).choices("ABCDEFGHabcdefgh0123+/", k=64)) for i in range(20)] + ["Qx7=="]
+    for head in ([], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""][:3 if "\n" in gap and '"' not in gap else 0]):
+        text = "before " + gap.join(["-----BEGIN RSA PRIVATE KEY-----", *head, *lines, end]) + "\n\n(after it)"
+        docs = with_secrets(spark.createDataFrame([(text,)], "text string"))
+        out = docs.select(masked("text", "secrets")).first()[0]
+        assert out.startswith("before [secret]") and out.endswith("\n\n(after it)")
+        assert not any(line[i:i + 5] in out for line in lines for i in range(len(line) - 4))
+
+
+def test_a_named_key_header_hides_no_prose(spark):
+    text = "A file starts with -----BEGIN PRIVATE KEY----- and then has base64 lines."
+    assert with_secrets(spark.createDataFrame([(text,)], "text string")).select(masked("text", "secrets")).first()[0] == \
+        "A file starts with [secret] and then has base64 lines."
+
+
 def test_masking_and_odd_tables(spark):
     docs = with_secrets(spark.createDataFrame([(t, 1) for t in TEXTS], "text string, secrets int"))
     out = [r[0] for r in docs.select(masked("text", "secrets")).collect()]

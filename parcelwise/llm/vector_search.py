@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product with multiprobe p-stable hashing.
 
-Vectors are dealt into blocks of bounded size by a hash of their id. Every block keeps several hash
-tables, whose cells come from random Gaussian projections cut into equal widths. A query
+Vectors and queries are dealt into blocks of bounded size by a hash of their id, and each block of queries
+meets each block of vectors in a task of its own. Every block of vectors keeps several hash tables, whose cells come from random Gaussian projections cut into equal widths. A query
 visits the cells of each table in the order of the estimated chance that a neighbour lies there,
 until the chances add up to a target. Candidates of all tables are merged and ranked by
 their exact inner products, first within a block and then over all blocks.
@@ -87,6 +87,21 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     return out
 
 
+def block_pairs(queries: DataFrame, n_queries: int, rows: DataFrame, n_rows: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Copies of both tables, dealt so that each query meets each row once under one (``query_block``, ``block``).
+
+    No such pair of blocks has many more than ``block_rows`` rows of either table.
+    """
+    sides = (("query_block", max(1, -(-n_queries // block_rows))), ("block", max(1, -(-n_rows // block_rows))))
+
+    def dealt(table: DataFrame, own: int) -> DataFrame:
+        (name, count), (other, others) = sides[own], sides[1 - own]
+        return (table.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+
+    return dealt(queries, 0), dealt(rows, 1)
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 16384,
                     id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Up to ``k`` nearest ``vectors`` of each of the ``queries`` (tables of id and vector) by inner product.
@@ -106,9 +121,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, block_r
     if not sizes:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = max(sizes, key=lambda r: (r["count"], r.n)).n
-    blocks = -(-sum(r["count"] for r in sizes) // block_rows)
-    rows = rows.where(F.size("v") == length).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    asked = asked.where(F.size("v") == length).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows, asked = (t.where(F.size("v") == length) for t in (rows, asked))
+    asked, rows = block_pairs(asked, asked.count(), rows, sum(r["count"] for r in sizes), block_rows)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
@@ -119,7 +133,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, block_r
         columns = zip(*found) if found else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
-    found = asked.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(search, "query_id long, vec_id long, score double")
+    pair = ["query_block", "block"]
+    found = asked.groupBy(pair).cogroup(rows.groupBy(pair)).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 
-from parcelwise.llm.vector_search import embedding_neighbours, nearest_vectors
+from parcelwise.llm.vector_search import block_pairs, embedding_neighbours, nearest_vectors
 
 
 def brute(ids, vectors, query, k):
@@ -48,3 +48,23 @@ def test_blocks_and_copies_agree_with_brute_force(spark):
     got = nearest_vectors(table, table.where("vec_id % 50 = 0"), 5, block_rows=150).collect()
     hits = sum((r.vec_id, r.score) in set(brute(ids, vectors, r.query_id, 5)) for r in got)
     assert len(got) == 60 and hits >= 54
+
+
+def test_no_task_holds_all_queries(spark):
+    ids = spark.range(1000)
+    dealt = block_pairs(ids, 1000, ids, 1000, 100)
+    for table in dealt:
+        sizes = [r["count"] for r in table.groupBy("query_block", "block").count().collect()]
+        assert len(sizes) == 100 and max(sizes) < 150
+    asked, rows = (t.withColumnRenamed("id", n) for t, n in zip(dealt, "ab"))
+    met = asked.join(rows, ["query_block", "block"])
+    assert met.count() == met.select("a", "b").distinct().count() == 1000 * 1000
+
+
+def test_many_queries_agree_with_brute_force(spark):
+    vectors = np.random.default_rng(6).normal(size=(400, 6))
+    ids = np.arange(400)
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, table, 5, block_rows=150).collect()
+    hits = sum((r.vec_id, r.score) in set(brute(ids, vectors, r.query_id, 5)) for r in got)
+    assert len(got) == 2000 and hits >= 1800

@@ -29,9 +29,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep exactly one row of every group of near-duplicates: that with the smallest id, a null id coming last.
+
+    A row without near-duplicates stays, whatever its id. Rows that repeat an id are judged by their texts.
+    """
+    return near_duplicates.one_of_each_group(docs).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from parcelwise.session import stage_table
 SEED = 42
 LOW_BITS = 0x5555555555555555
 BLOCK_BYTES = 1 << 20
+LAST_ID = (1 << 63) - 1
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -52,16 +53,19 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (``doc_id``, ``fp``) per row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text",
+                 carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row (``doc_id``, ``fp``) per row of ``docs``, with the ``carried`` columns of type long."""
+    columns = ["doc_id", *carried]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text", BLOCK_BYTES):
                 found = [text_fingerprint(t, shingle_words) for t in block.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fp"])
+                yield pa.RecordBatch.from_arrays([*map(block.column, columns), pa.array(found, pa.int64())], [*columns, "fp"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc_id long, fp long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), *carried, F.col(text_col).alias("text")).mapInArrow(
+        run, ", ".join(f"{c} long" for c in [*columns, "fp"]))
 
 
 def segment_counts(fp):
@@ -194,6 +198,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Exactly one row of ``docs`` for every group of near-duplicates: the one with the smallest id.
+
+    Rows are chosen by id and text, so null and repeated ids are no obstacle. A null id comes after all others. Texts
+    under one id are ordered by a hash. Of rows that repeat both id and text, any one stands for all.
+    """
+    keyed = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("_id"),
+                        F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("_print"), F.col(text_col).alias("_text"))
+    prints = stage_table(fingerprints(keyed, shingle_words, "_id", "_text", ("_print",)), "fingerprints")
+    first = prints.groupBy("fp").agg(F.min(F.struct("doc_id", "_print")).alias("first"))
+    roots = smallest_reachable(close_links(prints.select("fp").distinct(), max_bits))
+    chosen = (first.join(roots, first.fp == roots.node, "left").groupBy(F.coalesce("root", "fp"))
+              .agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("_id"), "first._print"))
+    return keyed.drop("_text").dropDuplicates(["_id", "_print"]).join(chosen, ["_id", "_print"], "left_semi").select("_row.*")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicate_groups(spark.read.parquet(os.path.join(folder, "documents.parquet")))

@@ -169,9 +169,13 @@ def repeated_windows(pieces: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows as ``_row`` beside their key: the id, and a hash of the text that tells repeated ids apart."""
+    """Rows as ``_row`` beside their key: the id, and a hash of the text that tells repeated ids apart.
+
+    Null ids may be many, too many for that short hash, so each gets a low number by another hash of its text.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("_doc"),
+    no_id = F.lit(NO_ID) + F.pmod(F.xxhash64(text), F.lit(1 << 40))
+    return docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(id_col).cast("long"), no_id).alias("_doc"),
                        F.hash(text).alias("_print"), text.alias("_text"))
 
 

@@ -1,3 +1,4 @@
+import random
 import time
 
 import corpus_pipeline
@@ -17,3 +18,13 @@ def test_stages_take_effect(spark, sf_dir):
     assert length(tables[3]) < length(tables[2])
     assert with_secrets(tables[4]).where("size(secrets) > 0").count() == 0 < with_secrets(tables[3]).where("size(secrets) > 0").count()
     assert tables[5].select("doc_id").distinct().count() == counts[4]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    words = lambda seed: " ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    rows = [(None, words(1)), (None, words(2)), (None, words(2)), (5, words(3)), (5, words(3)), (5, words(4)), (7, words(5)), (None, words(5)),
+            (8, words(5)), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    want = [(None, words(1)), (None, words(2)), (5, words(3)), (5, words(4)), (7, words(5)), (9, None)]
+    assert sorted(kept, key=str) == sorted(want, key=str)

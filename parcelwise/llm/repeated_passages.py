@@ -13,6 +13,11 @@ repeats cover are removed. The search runs in three steps:
 
 Runs travel in packed blocks, one per bucket of anchors. Copies inside a block are settled
 before they travel, so a passage shared by very many documents stays cheap.
+
+A short line that very many documents share would bring all their differing runs to one bucket. Such hot
+anchors are found on a sample, and their runs are cut into single windows. Each of these is dealt by its own
+hash and settled like a whole run, so equal windows still meet. The sample only decides how work is
+spread: what is found does not depend on it.
 """
 
 from __future__ import annotations
@@ -38,6 +43,8 @@ BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20240229).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 RUN = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("print", "<i4"), ("at", "<i4"), ("n", "<i4")])
 NO_ID = -(1 << 63)
+HOT_RUNS = 1 << 16
+SAMPLED = 64
 
 
 @lru_cache(maxsize=2)
@@ -104,6 +111,18 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     return grams[at], rolling.spans(first, last + width), first, last - first + 1
 
 
+def split_runs(data: np.ndarray, width: int, runs: tuple[np.ndarray, ...], hot: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``runs`` as from ``anchor_runs``, those with a ``hot`` anchor cut into windows with their own hash as anchor."""
+    anchor, content, first, n = runs
+    cut = np.isin(anchor, hot)
+    if not cut.any():
+        return runs
+    count = n[cut]
+    at = np.repeat(first[cut] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    own = RollingHash(data).spans(at, at + width)
+    return tuple(np.concatenate([whole[~cut], single]) for whole, single in zip(runs, (own, own, at, np.ones_like(at))))
+
+
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """True where any column differs from the row before; the first row counts as a change."""
     out = np.ones(len(columns[0]), bool)
@@ -119,6 +138,17 @@ def settle(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs[~same_place], ~new[~same_place], new[~same_place]
 
 
+def merged(runs: np.ndarray) -> np.ndarray:
+    """Runs of the same kind, with those that follow each other in a text made one."""
+    runs = runs[np.lexsort([runs[k] for k in ("at", "print", "doc")])]
+    if len(runs):
+        first = np.flatnonzero(_changes(runs["doc"], runs["print"], runs["at"] - np.cumsum(runs["n"]) + runs["n"]))
+        n = np.add.reduceat(runs["n"], first)
+        runs = runs[first]
+        runs["n"] = n
+    return runs
+
+
 class SuffixLevels:
     """Sorted arrays of suffixes, cut at ``width`` bytes, in levels of doubling size."""
 
@@ -179,10 +209,26 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.hash(text).alias("_print"), text.alias("_text"))
 
 
-def repeated_runs(docs: DataFrame, width: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def hot_anchors(keyed: DataFrame, width: int, hot_runs: int, sampled: int) -> np.ndarray:
+    """Anchors that more than about ``hot_runs`` different runs share, judged on one in ``sampled`` texts."""
+    def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "_text", BLOCK_BYTES):
+                anchor, content, _, _ = anchor_runs(*joined_bytes(block.column("_text")), width)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], ["anchor", "content"])
+
+    some = keyed.where(F.pmod(F.xxhash64("_doc", "_print"), F.lit(sampled)) == 0).select("_text")
+    runs = some.mapInArrow(anchors_of, "anchor long, content long").distinct().groupBy("anchor").count()
+    found = runs.where(F.col("count") * sampled > hot_runs).select("anchor").collect()
+    return np.array([r.anchor for r in found], np.int64).view(np.uint64)
+
+
+def repeated_runs(docs: DataFrame, width: int, id_col: str = "doc_id", text_col: str = "text",
+                  hot_runs: int = HOT_RUNS, sampled: int = SAMPLED) -> DataFrame:
     """Windows that start with an earlier string: (``_doc``, ``_print``, ``at``, ``n``), n windows from byte ``at``."""
     keyed = _keyed(docs.select(id_col, text_col), id_col, text_col).select("_doc", "_print", "_text")
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_anchors(keyed, width, hot_runs, sampled)
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -191,6 +237,9 @@ def repeated_runs(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
             runs, again, _ = settle(np.concatenate(held))
             held.clear()
             # repeats found here are final; they travel apart, dealt by document
+            done = merged(runs[again])
+            runs = np.concatenate([runs[~again], done])
+            again = np.arange(len(runs)) >= len(runs) - len(done)
             to = np.where(again, -1 - runs["doc"] % buckets, (runs["anchor"] % np.uint64(buckets)).astype(np.int64))
             order = np.argsort(to, kind="stable")
             runs, to = runs[order], to[order]
@@ -202,7 +251,7 @@ def repeated_runs(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
         for batch in batches:
             for block in text_blocks(batch, "_text", BLOCK_BYTES):
                 data, offsets = joined_bytes(block.column("_text"))
-                anchor, content, first, n = anchor_runs(data, offsets, width)
+                anchor, content, first, n = split_runs(data, width, anchor_runs(data, offsets, width), hot)
                 row = np.searchsorted(offsets, first, "right") - 1
                 runs = np.empty(len(first), RUN)
                 runs["anchor"], runs["content"], runs["n"] = anchor, content, n
@@ -250,7 +299,8 @@ def repeated_runs(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
     return told.where("again").select("_doc", "_print", "at", "n").union(partial)
 
 
-def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                    hot_runs: int = HOT_RUNS, sampled: int = SAMPLED) -> DataFrame:
     """Cut every byte out of ``docs`` that a string of ``width`` bytes from earlier on covers.
 
     Adds to the columns of ``docs``: ``kept`` (the bytes left, in order), ``n_removed`` and
@@ -260,7 +310,8 @@ def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", t
     A null text counts as empty; a null id comes before all others. Texts under one id are
     told apart by a hash of the text, which also orders them; rows that repeat both id and
     text get the same result and are no repeats of each other. An empty table gives an empty
-    result. Columns of ``docs`` that bear an added name are replaced.
+    result. Columns of ``docs`` that bear an added name are replaced. ``hot_runs`` and ``sampled``
+    (see ``hot_anchors``) change how the work is spread, not the result.
     """
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -281,7 +332,7 @@ def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", t
         return pa.StructArray.from_arrays(
             [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
-    runs = (repeated_runs(docs, width, id_col, text_col).groupBy("_doc", "_print")
+    runs = (repeated_runs(docs, width, id_col, text_col, hot_runs, sampled).groupBy("_doc", "_print")
             .agg(F.collect_list(F.struct("at", "n")).alias("_runs")))
     return (_keyed(docs, id_col, text_col).join(runs, ["_doc", "_print"], "left")
             .withColumn("_cut", cut("_text", F.coalesce("_runs", F.expr("cast(array() as array<struct<at:int,n:int>>)"))))

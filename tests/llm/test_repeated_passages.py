@@ -1,9 +1,10 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from parcelwise.llm.repeated_passages import SuffixLevels, document_passages, without_repeats
+from parcelwise.llm.repeated_passages import SuffixLevels, anchor_runs, document_passages, hot_anchors, split_runs, without_repeats
 
 
 def brute(rows, width):
@@ -37,8 +38,6 @@ def test_matches_brute_force(spark, width):
 
 
 def test_levels_find_every_earlier_suffix():
-    import numpy as np
-
     rng = np.random.default_rng(5)
     values = np.char.mod("k%04d", rng.integers(0, 900, 3000)).astype("S8")
     levels, seen, old = SuffixLevels(), [], set()
@@ -68,3 +67,18 @@ def test_document_table(spark, small_dir):
     want = brute([(r.doc_id, r.text) for r in docs.collect()], 100)
     got = {r.doc_id: (r.kept_sha256, r.n_removed, r.n_spans, r.n_bytes) for r in document_passages(spark, small_dir).collect()}
     assert got == {d: (hashlib.sha256(k).hexdigest(), n, s, len(k) + n) for d, (k, n, s) in want.items()}
+
+
+def test_a_line_in_many_texts_is_spread_and_still_settled(spark):
+    rng = random.Random(8)
+    line, passage = ("".join(rng.choices("abcdefgh ", k=k)) for k in (90, 140))
+    around = lambda: "".join(rng.choices("abcdefgh ", k=150))
+    rows = [(i, around() + (passage if i % 9 == 0 else line + line[:i % 5]) + around()) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert results(without_repeats(docs, hot_runs=20, sampled=1)) == results(without_repeats(docs)) == brute(rows, 100)
+
+    data = np.frombuffer("".join(t for _, t in rows).encode(), np.uint8)
+    runs = anchor_runs(data, np.cumsum([0] + [len(t) for _, t in rows]), 100)
+    hot = hot_anchors(docs.selectExpr("doc_id as _doc", "0 as _print", "text as _text"), 100, 20, 1)
+    most = lambda anchor, content: np.unique(np.unique(np.stack([anchor, content]), axis=1)[0], return_counts=True)[1].max()
+    assert most(*runs[:2]) > 200 and most(*split_runs(data, 100, runs, hot)[:2]) <= 20

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 8
 BUCKETS = 1 << 14
-TRUSTED_ROWS = 20_000
 PRIOR = 0.05
 LEAST_RATIO = -0.12
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -67,21 +66,19 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
             .drop("_starts"))
 
 
-def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      trusted_rows: int = TRUSTED_ROWS) -> list[float]:
+def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Log ratio of trusted to corpus frequency for each bucket of words and word pairs.
 
-    ``trusted`` holds the ids of documents known to be good. The trusted distribution is estimated from at
-    most ``trusted_rows`` of them, chosen by a hash of the id, which bounds what is sent
-    to the executors; the corpus distribution counts every document. A share ``PRIOR`` of the
+    ``trusted`` holds the ids of documents known to be good. The trusted distribution counts all of these, and the
+    corpus distribution counts every document. Only the sums per bucket reach the driver. A share ``PRIOR`` of the
     corpus distribution is mixed into the trusted one, which bounds the ratio of unseen words at any
     corpus size. Without trusted documents every ratio is zero.
     """
-    chosen = (trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
-              .orderBy(F.xxhash64("_id"), "_id").limit(trusted_rows).withColumn("_good", F.lit(1)))
-    hashed = _hashed(docs, text_col)
-    counts = (hashed.join(F.broadcast(chosen), F.col(f"_row.`{id_col}`") == F.col("_id"), "left")
-              .select("_good", F.explode(F.concat("_hashes", "_pairs")).alias("gram"))
+    good_ids = trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct().withColumn("_good", F.lit(1))
+    # joined before the words are hashed, as texts are smaller than their hashes
+    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(good_ids, "_id", "left")
+    counts = (_hashed(marked, "_text")
+              .select("_row._good", F.explode(F.concat("_hashes", "_pairs")).alias("gram"))
               .groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("corpus"), F.count("_good").alias("good")).collect())
     corpus, good = ([0] * BUCKETS for _ in range(2))
     for row in counts:

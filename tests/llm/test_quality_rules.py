@@ -47,3 +47,8 @@ def test_document_table(spark, sf_dir):
     assert len(rows) == len(texts) and measured(rows) == [measures(texts[r.doc_id]) for r in rows]
     kept = {q: [r.kept for r in rows if quality.get(r.doc_id) == q and not r.base_failed] for q in (0, 1)}
     assert sum(kept[1]) >= 0.99 * len(kept[1]) and sum(kept[0]) <= 0.2 * len(kept[0])
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('common word', id) as text")
+    assert bucket_log_ratios(docs, docs.select("doc_id")) == [0.0] * BUCKETS

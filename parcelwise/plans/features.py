@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from parcelwise.functions.columns import haversine_km, post_full
 from parcelwise.operators import encoders as E
 from parcelwise.operators.blocks import FeatureBlock, records_frame, run_blocks
+from parcelwise.operators.fitted import FittedFeatures, GroupCount, GroupMean, ZScore, learn_features, load_features
 from parcelwise.operators.tags import TAG_COLUMNS, TAG_PREFIXES, parse_tags
 from parcelwise.plans.factors import binary_svd
 from parcelwise.plans.geography import _points, attach_nearest, fill_from_group_means
 from parcelwise.plans.listings import LANDMARKS, base_feature_columns
 from parcelwise.session import output_dir, stage_table
-from parcelwise.sources.tables import listing_splits
+from parcelwise.sources.tables import distinct_listings, listing_splits, open_listings
 
 KEY = ["split", "row_id", "fold", "y"]
 
@@ -197,3 +198,49 @@ def feature_store_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | N
             .unionByName(test.select(F.lit("test").alias("split"), F.col("id").alias("row_id"),
                                      F.lit(None).cast("int").alias("fold"), F.lit(None).cast("double").alias("y"),
                                      *stored)))
+
+
+# ---------------------------------------------------------------------------
+# Features learned once and applied to later listings
+
+CITY = ["addr1_1", "addr1_2"]
+SAVED_FEATURES = [
+    GroupCount("post_count", ["post1", "post2"]),
+    GroupMean("city_price", "money_room", [CITY, ["addr1_1"]]),
+    GroupMean("area_ratio", "house_area", [CITY], ratio=True),
+    ZScore("walk_z", "walk_distance1"),
+]
+SAVED_INPUTS = [*CITY, "post1", "post2", "house_area", "walk_distance1"]
+
+
+def learn_listing_features(spark: SparkSession, base_dir: str, path: str) -> FittedFeatures:
+    """Learn the saved features on distinct priced listings and keep them under ``path``."""
+    return learn_features(distinct_listings(spark, base_dir, [*SAVED_INPUTS, "money_room"]), SAVED_FEATURES, path)
+
+
+def apply_listing_features(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """The features saved under ``path`` for every open listing; priced listings are not read."""
+    saved = load_features(spark, path)
+    return saved.apply(open_listings(spark, base_dir, SAVED_INPUTS)).select("id", *saved.names)
+
+
+def fitted_features_apply(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Learn and save features on priced listings, then compute them for open listings from the saved state alone."""
+    path = path or os.path.join(output_dir(spark, "fitted_features"), "saved")
+    learn_listing_features(spark, base_dir, path)
+    return apply_listing_features(spark, base_dir, path)
+
+
+FITTED_FEATURES_APPLY_SQL = """
+WITH h AS (SELECT DISTINCT listing_id, post1, post2, addr1_1, addr1_2, money_room, house_area, walk_distance1 FROM home_listings),
+p AS (SELECT post1, post2, count(*) AS n FROM h GROUP BY ALL),
+c AS (SELECT addr1_1, addr1_2, avg(money_room) AS price, avg(house_area) AS area FROM h GROUP BY ALL),
+r AS (SELECT addr1_1, avg(money_room) AS price FROM h GROUP BY ALL),
+t AS (SELECT avg(money_room) AS price, avg(house_area) AS area, avg(walk_distance1) AS m, stddev_pop(walk_distance1) AS s FROM h)
+SELECT o.id, coalesce(p.n, 0) AS post_count, coalesce(c.price, r.price, t.price) AS city_price,
+       o.house_area / nullif(coalesce(c.area, t.area), 0) AS area_ratio,
+       (coalesce(o.walk_distance1, t.m) - t.m) / CASE WHEN t.s = 0 THEN 1 ELSE t.s END AS walk_z
+FROM open_listings o CROSS JOIN t LEFT JOIN c ON o.addr1_1 = c.addr1_1 AND o.addr1_2 = c.addr1_2
+LEFT JOIN r ON o.addr1_1 = r.addr1_1
+LEFT JOIN p ON o.post1 IS NOT DISTINCT FROM p.post1 AND o.post2 IS NOT DISTINCT FROM p.post2
+"""

@@ -1,8 +1,10 @@
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcelwise.operators.geo import search_levels
+from parcelwise.operators.geo import k_nearest_points, search_levels
 from parcelwise.plans import eda
 from parcelwise.plans import geography as geo
 from tests.oracle import assert_same, duck
@@ -11,6 +13,7 @@ CASES = [
     (geo.nearest_survey_point, geo.NEAREST_SURVEY_POINT_SQL, ["id"]),
     (geo.join_coverage, geo.JOIN_COVERAGE_SQL, None),
     (geo.landprice_enrichment, geo.LANDPRICE_ENRICHMENT_SQL, ["listing_id"]),
+    (geo.comparable_listings, geo.COMPARABLE_LISTINGS_SQL, ["id"]),
     (geo.radius_neighbor_count, geo.RADIUS_NEIGHBOR_COUNT_SQL, ["listing_id"]),
 ]
 
@@ -53,3 +56,27 @@ def test_approx_city_quantiles_rank_error(spark, request, which):
             want = math.ceil(q * n)
             err = 0 if lo <= want <= hi else min(abs(lo - want), abs(hi - want))
             assert err <= 0.01 * n
+
+
+def test_k_nearest_in_dense_and_sparse_areas(spark):
+    rng = random.Random(3)
+    spread = lambda km: rng.gauss(0, km / 111)
+    # a dense core with many points at one place, a sparse ring, and an area across the date line
+    points = [(i, 35 + spread(0.02), 135 + spread(0.02)) for i in range(400)] + [(1000 - i, 35.0, 135.0) for i in range(50)]
+    points += [(2000 + i, 35 + spread(3), 135 + spread(3)) for i in range(200)] + [(3000 + i, 1.0, (179.99 + i / 500 + 180) % 360 - 180) for i in range(10)]
+    places = [(35.0, 135.0), (1.0, 180.0), (-50.0, 10.0), *[(35 + spread(2), 135 + spread(2)) for _ in range(60)]]
+    got = k_nearest_points(spark.createDataFrame([("a", *p) for p in places], "t string, lat double, lon double"),
+                           spark.createDataFrame([("a", *p) for p in points] + [("b", 1, 35.0, 135.0)], "t string, point_id long, lat double, lon double")
+                           .withColumn("payload", F.struct("point_id")), ["t"], 7, 5.0)
+    found = {}
+    for r in got.orderBy("rank").collect():
+        found.setdefault((r.lat, r.lon), []).append(r.point_id)
+
+    def km(a, b):
+        la, lo, lb, lp = map(math.radians, (*a, *b))
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((lp - lo) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(min(1.0, h)))
+
+    for place in places:
+        near = sorted((km(place, p[1:]), p[0]) for p in points)
+        assert found.get(place, []) == [i for d, i in near if d <= 5][:7]

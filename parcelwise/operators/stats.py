@@ -126,3 +126,72 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], group: list
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(f"{prefix}{i}"))
     return agg.select(*group, *out)
+
+
+def ordered_pieces(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Stage ``df`` cut into pieces of even size by group and value, numbered in that order as ``_piece``.
+
+    A group with many rows spans many pieces, and many small groups share one. Rows with equal
+    group and value lie in the same piece.
+    """
+    return stage_table(df.repartitionByRange(*group, value).withColumn("_piece", F.spark_partition_id()), "pieces")
+
+
+def running_totals(df: DataFrame, group: list[str], value: str, sums: list[str]) -> DataFrame:
+    """Totals of ``sums`` over all rows of the group up to each value, without gathering a group in one task.
+
+    ``df`` has one row per group and value. Adds ``{c}_to``, with the row's own, and ``{c}_all``, over the whole group, for each
+    column c of ``sums``. Rows are summed within pieces; what lies before a piece comes from the small table of the pieces' totals.
+    """
+    df = ordered_pieces(df, group, value)
+    totals = df.groupBy(*group, "_piece").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    totals = lookup(totals.select(*group, "_piece", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in sums],
+                                  *[F.sum(f"_t_{c}").over(Window.partitionBy(*group)).alias(f"{c}_all") for c in sums]))
+    upto = Window.partitionBy(*group, "_piece").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    within = df.select("*", *[F.sum(c).over(upto).alias(f"_within_{c}") for c in sums])
+    return (within.join(totals, [*group, "_piece"])
+            .withColumns({f"{c}_to": F.col(f"_before_{c}") + F.col(f"_within_{c}") for c in sums})
+            .drop("_piece", *[f"_{part}_{c}" for part in ("before", "within") for c in sums]))
+
+
+# The approximate ranks behind a bracket are off by at most 1 / ACCURACY of the rows.
+ACCURACY, MARGIN = 2000, 0.001
+
+
+def column_statistics(df: DataFrame, columns: list[str], probs: list[float]) -> list[dict]:
+    """Count, nulls, mean, sample deviation, minimum, maximum and exact order values of numeric columns, one entry per column.
+
+    ``values`` holds, for each of ``probs``, the sorted value at index round((count - 1) * p), halves up. NaN counts as null.
+
+    Two passes serve all columns. The first takes the moments, and approximate ranks that bracket each wanted value. The second counts the
+    values below each bracket and ranks only those inside, a few in a thousand rows.
+    """
+    if not columns:
+        return []
+    clean = df.select(*[(F.when(~F.isnan(c), F.col(c)) if t in ("float", "double") else F.col(c)).cast("double").alias(f"c{i}")
+                        for i, (c, t) in enumerate((c, dict(df.dtypes)[c]) for c in columns)])
+    bounds = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN)]
+    row = clean.agg(F.count("*").alias("rows"), *[
+        F.struct(F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
+                 F.percentile_approx(c, bounds, ACCURACY).alias("bounds")).alias(c) for c in clean.columns]).first()
+    found = {c: row[c].asDict() for c in clean.columns}
+    brackets = [(c, j, *found[c]["bounds"][2 * j:2 * j + 2]) for c in clean.columns if found[c]["count"] for j in range(len(probs))]
+    order = {}
+    if brackets:
+        edges = clean.agg(*[F.struct(F.count(F.when(F.col(c) < low, 1)), F.count(F.when(F.col(c) <= high, 1))).alias(f"{c}_{j}")
+                            for c, j, low, high in brackets]).first()
+        wanted, ranges = [], []
+        for c, j, low, high in brackets:
+            at, (below, upto) = int((found[c]["count"] - 1) * probs[j] + 0.5), edges[f"{c}_{j}"]
+            if not below <= at < upto:  # a rank more or less is much in a small column, which is then ranked whole
+                below, low, high = 0, found[c]["min"], found[c]["max"]
+            wanted.append((c, j, at - below))
+            ranges.append(F.when(F.col(c).between(low, high), F.struct(F.lit(c).alias("column"), F.lit(j).alias("j"), F.col(c).alias("value"))))
+        counted = (clean.select(F.explode(F.array_compact(F.array(*ranges))).alias("v")).select("v.*")
+                   .groupBy("column", "j", "value").agg(F.count("*").alias("n")))
+        wanted = df.sparkSession.createDataFrame(wanted, "column string, j int, at long")
+        ranked = running_totals(counted, ["column", "j"], "value", ["n"]).join(wanted, ["column", "j"])
+        order = {(r.column, r.j): r.value for r in ranked.where((F.col("at") < F.col("n_to")) & (F.col("at") >= F.col("n_to") - F.col("n"))).collect()}
+    return [{"column": name, "nulls": row["rows"] - found[c]["count"], **{k: v for k, v in found[c].items() if k != "bounds"},
+             "values": [order.get((c, j)) for j in range(len(probs))]} for name, c in zip(columns, clean.columns)]

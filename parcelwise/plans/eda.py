@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelwise.functions.columns import haversine_km, price_band, round_half_up_index, safe_div
-from parcelwise.operators.stats import complete_count, exact_percentiles, guarded_corr, lookup, top_k
+from parcelwise.operators.stats import column_statistics, complete_count, exact_percentiles, guarded_corr, lookup, top_k
 from parcelwise.sources.tables import distinct_listings, open_listings, read_table
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -640,3 +640,32 @@ def approx_city_price_quantiles(spark: SparkSession, base_dir: str, probs: tuple
     names = [f"p{round(p * 100)}" for p in probs]
     return out.select("addr1_1", "addr1_2", "n",
                       *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(names)])
+
+# ---------------------------------------------------------------------------
+# Numeric columns
+
+NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
+NUMERIC_SUMMARY = ("table_name string, column_name string, count bigint, nulls bigint, mean double, std double, min double, "
+                   "p25 double, p50 double, p75 double, max double")
+
+
+def numeric_summary(spark: SparkSession, base_dir: str, tables: tuple[str, ...] = ("home_listings", "open_listings")) -> DataFrame:
+    """Count, nulls, mean, deviation, minimum, exact quartiles and maximum of every numeric column, over all stored rows.
+
+    A column without values, or of an empty table, has its row too.
+    """
+    rows = []
+    for table in tables:
+        df = read_table(spark, base_dir, table)
+        for s in column_statistics(df, [c for c, t in df.dtypes if t in NUMERIC], [0.25, 0.5, 0.75]):
+            rows.append((table, s["column"], s["count"], s["nulls"], s["mean"], s["std"], s["min"], *s["values"], s["max"]))
+    return spark.createDataFrame(rows, NUMERIC_SUMMARY)
+
+
+def numeric_summary_sql(columns: dict[str, list[str]]) -> str:
+    """SQL for the same figures, given the numeric columns of each table."""
+    value = lambda p: f"list_sort(list(v))[1 + floor((count(v) - 1) * {p} + 0.5)::INT]"
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(v) AS count, count(*) - count(v) AS nulls, avg(v) AS mean, stddev_samp(v) AS std, "
+        f"min(v) AS min, {value(0.25)} AS p25, {value(0.5)} AS p50, {value(0.75)} AS p75, max(v) AS max "
+        f"FROM (SELECT CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS v FROM {table})" for table, names in columns.items() for c in names)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from parcelwise.functions.columns import ape, band_of, price_band, safe_div
 from parcelwise.operators import evaluation as M
-from parcelwise.operators.stats import exact_percentiles, top_k
+from parcelwise.operators.stats import exact_percentiles, running_totals, top_k
 from parcelwise.plans.listings import base_feature_columns
 from parcelwise.session import output_dir
 from parcelwise.sources.tables import distinct_listings, run_predictions
@@ -502,3 +502,44 @@ SELECT 'weighted', rn.run_name, CASE rn.i WHEN 0 THEN b.w0 WHEN 1 THEN b.w1 WHEN
 
 
 RUN_ENSEMBLE_SQL = _run_ensemble_sql()
+
+# ---------------------------------------------------------------------------
+# Finding low-price listings
+
+
+def low_price_detection(spark: SparkSession, base_dir: str, limit: float = 10_000_000) -> DataFrame:
+    """How well each run's predictions pick out listings below ``limit``: average precision, ROC AUC, precision, recall, F1.
+
+    The ranking measures need, at every distinct prediction, the listings predicted no higher. These running totals are
+    taken over pieces of each run, so that no task sees a whole run.
+    """
+    scored = run_predictions(spark, base_dir, columns=["run_name", "actual", "predicted"]).where("actual is not null")
+    low, called = F.col("actual") < limit, F.col("predicted") < limit
+    counted = scored.groupBy("run_name", "predicted").agg(F.count("*").alias("n"), F.count(F.when(low, 1)).alias("low"))
+    counted = running_totals(counted, ["run_name"], "predicted", ["n", "low"])
+    others, others_all = F.col("n") - F.col("low"), F.col("n_all") - F.col("low_all")
+    above = others_all - (F.col("n_to") - F.col("low_to"))
+    ranked = counted.groupBy("run_name").agg(
+        F.sum(F.try_divide(F.col("low_to") / F.col("n_to") * F.col("low"), F.col("low_all"))).alias("average_precision"),
+        F.try_divide(F.sum(F.col("low") * (above + others / 2)), F.first("low_all").cast("double") * F.first(others_all)).alias("roc_auc"))
+    hits = scored.groupBy("run_name").agg(F.count("*").alias("n"), F.count(F.when(low, 1)).alias("positives"),
+                                          F.count(F.when(called, 1)).alias("called"), F.count(F.when(low & called, 1)).alias("hits"))
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return (hits.join(ranked, "run_name")
+            .select("run_name", "n", "positives", "average_precision", "roc_auc", share(F.col("hits"), F.col("called")).alias("precision"),
+                    share(F.col("hits"), F.col("positives")).alias("recall"), share(2 * F.col("hits"), F.col("called") + F.col("positives")).alias("f1")))
+
+
+LOW_PRICE_DETECTION_SQL = """
+WITH s AS (SELECT run_name, predicted, actual < 10000000 AS low FROM run_predictions WHERE split = 'oof' AND actual IS NOT NULL),
+v AS (SELECT run_name, predicted, count(*) AS n, count(*) FILTER (low) AS p FROM s GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER w AS n_to, sum(p) OVER w AS p_to, sum(n) OVER r AS n_all, sum(p) OVER r AS p_all FROM v
+      WINDOW r AS (PARTITION BY run_name), w AS (PARTITION BY run_name ORDER BY predicted)),
+k AS (SELECT run_name, sum(p_to / n_to * p / nullif(p_all, 0)) AS ap,
+             sum(p * (n_all - p_all - n_to + p_to + (n - p) / 2)) / nullif(any_value(p_all * (n_all - p_all)), 0) AS auc FROM c GROUP BY run_name),
+m AS (SELECT run_name, count(*) AS n, count(*) FILTER (low) AS p, count(*) FILTER (predicted < 10000000) AS c,
+             count(*) FILTER (low AND predicted < 10000000) AS h FROM s GROUP BY run_name)
+SELECT run_name, n, p AS positives, ap AS average_precision, auc AS roc_auc, coalesce(h / nullif(c, 0), 0) AS precision,
+       coalesce(h / nullif(p, 0), 0) AS recall, coalesce(2 * h / nullif(c + p, 0), 0) AS f1
+FROM m JOIN k USING (run_name)
+"""

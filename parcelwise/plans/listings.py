@@ -11,9 +11,9 @@ from parcelwise.functions.columns import haversine_km, hash32
 from parcelwise.operators.folds import exact_rank, expanding_window_splits, kfold, stratified_kfold
 from parcelwise.operators.stats import lookup
 from parcelwise.operators.tags import TAG_COLUMNS, TAG_PREFIXES, parse_tags
-from parcelwise.session import output_dir
+from parcelwise.session import output_dir, stage_table
 from parcelwise.sources.tables import (
-    LISTING_SCHEMA, distinct_listings, read_declared, read_table, survey_points, table_path,
+    LISTING_SCHEMA, distinct_listings, listing_splits, read_declared, read_table, survey_points, table_path,
 )
 from parcelwise.functions.columns import price_band
 
@@ -489,3 +489,45 @@ g AS (SELECT listing_id, list(tag ORDER BY o) AS tags FROM f GROUP BY 1)
 SELECT l.listing_id, coalesce(g.tags, []) AS tags, CAST(len(coalesce(g.tags, [])) AS INTEGER) AS n_tags
 FROM l LEFT JOIN g USING (listing_id)
 """
+
+# ---------------------------------------------------------------------------
+# Unknown city codes
+
+
+def city_code_repair(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the city of listings whose code the area master lacks, by the longest place name that opens their address.
+
+    Names have a few distinct lengths. The opening of each length is compared with the names by equality, so this is a plain
+    join. Writes how many listings of each split were repaired and how many were not.
+    """
+    codes = ["addr1_1", "addr1_2"]
+    areas = read_table(spark, base_dir, "area_master")
+    named = (areas.select(F.concat("pref_name", "city_name").alias("opening"), F.struct("city_code", "city_name").alias("city"))
+             .where("opening is not null").groupBy("opening").agg(F.min("city").alias("city")))
+    lengths = sorted(r[0] for r in named.select(F.char_length("opening")).distinct().collect())
+    rows = listing_splits(spark, base_dir, [*codes, "full_address"], k=None).select("split", "row_id", *codes, "full_address")
+    unknown = stage_table(rows.join(areas.select(*codes).distinct(), codes, "left_anti"), "unknown")
+    address = F.regexp_replace("full_address", r"(?U)^\s+", "")
+    openings = F.array_distinct(F.transform(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: F.substr(address, F.lit(1), n)))
+    found = (unknown.select("split", "row_id", F.explode(openings).alias("opening")).join(named, "opening")
+             .groupBy("split", "row_id").agg(F.max_by("city", F.char_length("opening")).alias("city")))
+    repaired = unknown.join(found, ["split", "row_id"], "left").select("split", "row_id", *codes, "city.city_code", "city.city_name")
+    path = out_dir or output_dir(spark, "city_code_repair")
+    repaired.write.parquet(os.path.join(path, "listings"))
+    repaired = spark.read.parquet(os.path.join(path, "listings"))
+    (repaired.groupBy("split").agg(F.count("city_code").alias("repaired"), F.count(F.when(F.col("city_code").isNull(), 1)).alias("not_repaired"))
+     .write.parquet(os.path.join(path, "report")))
+    return repaired
+
+
+CITY_CODE_REPAIR_SQL = r"""
+WITH a AS (SELECT DISTINCT 'train' AS split, listing_id AS row_id, addr1_1, addr1_2, full_address FROM home_listings
+           UNION ALL SELECT 'test', id, addr1_1, addr1_2, full_address FROM open_listings),
+u AS (SELECT *, regexp_replace(full_address, '^[\s\x{3000}]+', '') AS address FROM a
+      WHERE NOT EXISTS (SELECT 1 FROM area_master m WHERE m.addr1_1 = a.addr1_1 AND m.addr1_2 = a.addr1_2)),
+f AS (SELECT u.split, u.row_id, m.city_code, m.city_name,
+             row_number() OVER (PARTITION BY u.split, u.row_id ORDER BY length(m.pref_name || m.city_name) DESC, m.city_code) AS rn
+      FROM u JOIN area_master m ON starts_with(u.address, m.pref_name || m.city_name))
+SELECT u.split, u.row_id, u.addr1_1, u.addr1_2, f.city_code, f.city_name
+FROM u LEFT JOIN f ON f.split = u.split AND f.row_id = u.row_id AND f.rn = 1
+"""

@@ -16,6 +16,7 @@ CASES = [
     (ev.error_grid, ev.ERROR_GRID_SQL, ["price_band", "area_band"]),
     (ev.worst_predictions, ev.WORST_PREDICTIONS_SQL, ["listing_id"]),
     (ev.cohort_compare, ev.COHORT_COMPARE_SQL, ["cohort", "bukken_type"]),
+    (ev.low_price_detection, ev.LOW_PRICE_DETECTION_SQL, ["run_name"]),
     (ev.run_ensemble, ev.RUN_ENSEMBLE_SQL, ["method", "run_name"]),
 ]
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parcelwise.plans import eda, listings
+from parcelwise.plans import eda, history, listings
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     (listings.landprice_ratio_features, listings.LANDPRICE_RATIO_FEATURES_SQL, ["point_id", "survey_year"]),
     (listings.group_ratio_in_batch, listings.GROUP_RATIO_IN_BATCH_SQL, ["point_id", "survey_year"]),
     (listings.listing_load_validate, listings.LISTING_LOAD_VALIDATE_SQL, ["listing_id"]),
+    (listings.city_code_repair, listings.CITY_CODE_REPAIR_SQL, ["split", "row_id"]),
+    (history.building_history, history.BUILDING_HISTORY_SQL, ["split", "row_id"]),
+    (history.survey_point_trend, history.SURVEY_POINT_TREND_SQL, ["point_id", "survey_year"]),
     (eda.cardinality_classes, eda.CARDINALITY_CLASSES_SQL, ["column_name"]),
 ]
 

@@ -12,6 +12,7 @@ import hashlib
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -31,8 +32,9 @@ PIECES = "piece_bpe_32k.model"
 BLOCK_BYTES = 1 << 20
 CACHED_CHARS = 1 << 22
 PAIRS_AT_ONCE = 1 << 20  # counted token pairs that are sent to all tasks together
-#: No token of either tokenizer goes on after a character that is not white space and is followed by a space.
-WORD_STARTS = re.compile(r"(?<=\S)(?= )")
+#: No token of either tokenizer goes on from a character that is not white space to a space. So texts can be cut at these spaces.
+WORD_STARTS = re.compile(r"(?<=\S) ")
+OTHER_SPACES = re.compile(r"\s ")
 
 
 @dataclass
@@ -80,11 +82,12 @@ class TwoTokenizers:
         self.held = 0
 
     def _learn(self, words: list[str]) -> None:
-        for word, b in zip(words, self.model.encode([w[1:] for w in words], num_threads=1)):
-            a, b = self.encoding.encode_ordinary(word), b or [self.space]
-            if not b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == word.encode():
-                self.changed.add(word)
-            self.known_a[word], self.known_b[word] = np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
+        """Encode words, each behind the space that it was cut at."""
+        for word, b in zip(words, self.model.encode(words, num_threads=1)):
+            b = b or [self.space]
+            if b"".join([self.bytes_b[i] for i in b]) != b" " + word.encode():
+                self.changed.add(word)  # the byte-level vocabulary changes nothing
+            self.known_a[word], self.known_b[word] = array("i", self.encoding.encode_ordinary(" " + word)).tobytes(), array("i", b).tobytes()
             self.held += len(word)
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -93,13 +96,13 @@ class TwoTokenizers:
             self._forget()
         found = []
         for text in texts:
-            words = WORD_STARTS.split(" " + text) if text else []
-            new = {w for w in words if w not in self.known_a}
+            words = [] if not text else WORD_STARTS.split(text) if OTHER_SPACES.search(" " + text) else text.split(" ")
+            new = set(words).difference(self.known_a)
             if new:
                 self._learn(list(new))
             if self.changed and not self.changed.isdisjoint(words):
                 words = []
-            found.append(tuple(np.frombuffer(b"".join([known[w] for w in words]), np.int32) for known in (self.known_a, self.known_b)))
+            found.append(tuple(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for known in (self.known_a, self.known_b)))
         return found
 
     def align(self, texts: list[str | None]) -> Aligned:

@@ -15,15 +15,17 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions.columns import hash32
+from parcelwise.operators.folds import exact_rank
 
 # Trees cannot route nulls; a value far below every real feature stands in for them.
 MISSING = -999.0
@@ -141,30 +143,40 @@ def normalised(values: list[float]) -> list[float]:
     return [float(v) / total if total > 0 else 0.0 for v in values]
 
 
-def permuted_values(df: DataFrame, features: list[str], repeats: int, seed: int, buckets: int) -> DataFrame:
-    """For every row, feature and repeat: the feature's value from a random donor row.
+def total_gains(spark: SparkSession, paths: list[str], n_features: int) -> list[float]:
+    """Total loss reduction of the splits on each feature over all trees of saved models: each node's gain times its rows."""
+    nodes = reduce(DataFrame.unionByName, [spark.read.parquet(os.path.join(path, "data")).select("nodeData.*") for path in paths])
+    gains = dict(nodes.where("leftChild >= 0").groupBy("split.featureIndex").agg(F.sum(F.col("gain") * F.col("rawCount"))).collect())
+    return [max(float(gains.get(i) or 0.0), 0.0) for i in range(n_features)]
 
-    Works on the long (row, feature, repeat) form, so the work is one pair of
-    ranks and one join whatever the number of features. Rows of each
-    (feature, repeat) go to ``buckets`` seeded random buckets; within a
-    bucket, rows ranked by one seeded hash receive the values ranked by
-    another. No task holds more than about rows / buckets rows, and every
-    donor is equally likely for a row. Returns row_id, feature, repeat, value.
+
+def random_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """One uniformly random permutation of the rows per repeat, as (``repeat``, ``row_id``, ``donor_id``).
+
+    Two seeded hashes of the row id put the rows in two orders, and each row receives from the one at the same place in the other order.
+    So the result depends on the ids and the seed alone.
+    """
+    long = rows.select("row_id", F.explode(F.array(*[F.lit(r) for r in range(repeats)])).alias("repeat"))
+
+    def placed(order: str) -> DataFrame:
+        key = F.concat_ws(":", F.lit(str(seed)), F.lit(order), F.col("repeat").cast("string"), F.col("row_id").cast("string"))
+        return exact_rank(long.withColumn("_h", hash32(key)), ["repeat"], F.col("_h"), "row_id", F.shiftright("_h", 16)).drop("_h")
+
+    return placed("takers").join(placed("donors").withColumnRenamed("row_id", "donor_id"), ["repeat", "pos"]).drop("pos")
+
+
+def with_swapped_features(rows: DataFrame, donors: DataFrame, used: list[int]) -> DataFrame:
+    """Copies of every row, one per repeat and feature of ``used``, in which that feature comes from the row's donor.
+
+    ``rows`` has ``row_id`` and the vector ``features``. A row meets its donor in one join per repeat; the copies are made in the task.
     """
-    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                      for f in features])
-    long = (df.select("row_id", F.explode(cells).alias("_c"))
-            .select("row_id", "_c.feature", "_c.value",
-                    F.explode(F.array(*[F.lit(r) for r in range(repeats)])).alias("repeat")))
-    key = F.concat_ws(":", F.lit(str(seed)), "feature", F.col("repeat").cast("string"),
-                      F.col("row_id").cast("string"))
-    long = long.withColumn("_bucket", (hash32(F.concat(key, F.lit(":b"))) % buckets).cast("int"))
-    part = ["feature", "repeat", "_bucket"]
-    w_row = Window.partitionBy(*part).orderBy(hash32(F.concat(key, F.lit(":r"))), "row_id")
-    w_val = Window.partitionBy(*part).orderBy(hash32(F.concat(key, F.lit(":v"))), "row_id")
-    takers = long.select(*part, "row_id", F.row_number().over(w_row).alias("_pos"))
-    donors = long.select(*part, "value", F.row_number().over(w_val).alias("_pos"))
-    return takers.join(donors, [*part, "_pos"]).select("row_id", "feature", "repeat", "value")
+    rows = rows.withColumn("_own", vector_to_array("features")).drop("features")
+    given = rows.select(F.col("row_id").alias("donor_id"), F.col("_own").alias("_given"))
+    pairs = donors.join(given, "donor_id").join(rows, "row_id")
+    copies = pairs.select("*", F.explode(F.array(*[F.lit(i) for i in used])).alias("feature"))
+    at = F.col("feature")
+    swapped = F.concat(F.slice("_own", F.lit(1), at), F.slice("_given", at + 1, F.lit(1)), F.slice("_own", at + 2, F.size("_own")))
+    return copies.withColumn("features", array_to_vector(swapped)).drop("_own", "_given")
 
 
 def save_models(models: list, path: str) -> list[str]:

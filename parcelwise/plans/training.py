@@ -84,10 +84,9 @@ def train_price_models(spark: SparkSession, base_dir: str, out_dir: str | None =
     res.oof.select(F.col("row_id").alias("listing_id"), "fold", "actual", "predicted") \
         .write.parquet(os.path.join(out_dir, "oof"))
     res.test.select(F.col("row_id").alias("id"), "predicted").write.parquet(os.path.join(out_dir, "test"))
-    ML.save_models(res.models, os.path.join(out_dir, "models"))
-    gains = np.mean([m.featureImportances.toArray() for m in res.models], axis=0)
+    gains = ML.total_gains(spark, ML.save_models(res.models, os.path.join(out_dir, "models")), len(features))
     splits = np.mean([ML.split_counts(m, len(features)) for m in res.models], axis=0)
-    spark.createDataFrame([(f, g, s) for f, g, s in zip(features, ML.normalised(list(gains)),
+    spark.createDataFrame([(f, g, s) for f, g, s in zip(features, ML.normalised(gains),
                                                          ML.normalised(list(splits)))],
                           "feature string, gain double, split double") \
         .write.parquet(os.path.join(out_dir, "importance"))
@@ -559,34 +558,22 @@ def permutation_table(spark: SparkSession, model, table: DataFrame, features: li
                       only: list[str] | None = None) -> DataFrame:
     """Mean and population std over repeats of the MAPE increase when each feature is permuted.
 
-    Features the model never splits on cannot change a prediction and get
-    exactly 0. For the others, every permuted copy is scored in one job
-    (``permuted_values`` does the shuffling in long form), and the increase
-    is averaged per row (permuted APE minus base APE).
+    Features the model never splits on cannot change a prediction and get exactly 0. For the others, the increase is
+    averaged over the rows of each repeat (permuted APE minus base APE).
     """
-    used = set(i for i, c in enumerate(ML.split_counts(model, len(features))) if c > 0) \
-        if hasattr(model, "toDebugString") else set(range(len(features)))
-    wanted = [i for i, f in enumerate(features) if only is None or f in only]
-    used &= set(wanted)
+    used = [i for i, n in enumerate(ML.split_counts(model, len(features))) if n > 0 and (only is None or features[i] in only)]
     base = model.transform(ML.assemble(table, features)).select(
-        "row_id", *features, F.col("y").alias("actual"),
-        ape("y", transform.inverse(F.col("_score"))).alias("_base_ape"))
-    base = stage_table(base.where(F.col("_base_ape").isNotNull()), "perm_base")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = [features[i] for i in sorted(used)]
-    rows = [(features[i], 0.0, 0.0) for i in wanted if i not in used]
-    if names:
-        donated = ML.permuted_values(base, names, repeats, seed, buckets)
-        swapped = donated.join(base, "row_id").select(
-            "feature", "repeat", "actual", "_base_ape",
-            *[(F.when(F.col("feature") == f, F.col("value")).otherwise(F.col(f).cast("double")) if f in names
-               else F.col(f)).alias(f) for f in features])
-        scored = model.transform(ML.assemble(swapped, features))
-        inc = scored.groupBy("feature", "repeat").agg(
-            F.avg(ape("actual", transform.inverse(F.col("_score"))) - F.col("_base_ape")).alias("inc"))
-        per = inc.groupBy("feature").agg(F.avg("inc").alias("mean"), F.stddev_pop("inc").alias("std"))
-        rows += [(r["feature"], r["mean"], r["std"]) for r in per.collect()]
-    return spark.createDataFrame(rows, "feature string, mean double, std double")
+        "row_id", "features", F.col("y").alias("actual"), ape("y", transform.inverse(F.col("_score"))).alias("_base_ape"))
+    base = stage_table(base.where(F.col("_base_ape").isNotNull()), "importance")
+    found = {}
+    if used:
+        copies = ML.with_swapped_features(base, stage_table(ML.random_donors(base, repeats, seed), "donors"), used)
+        increase = (model.transform(copies).groupBy("feature", "repeat")
+                    .agg(F.avg(ape("actual", transform.inverse(F.col("_score"))) - F.col("_base_ape")).alias("increase")))
+        found = {r.feature: (r.mean, r.std) for r in increase.groupBy("feature").agg(
+            F.avg("increase").alias("mean"), F.stddev_pop("increase").alias("std")).collect()}
+    return spark.createDataFrame([(f, *found.get(i, (0.0, 0.0))) for i, f in enumerate(features) if only is None or f in only],
+                                 "feature string, mean double, std double")
 
 
 def _run_tables(spark: SparkSession, base_dir: str):
@@ -620,10 +607,11 @@ def importance_across_models(spark: SparkSession, base_dir: str, agg: str = "mea
     transform = ML.TRANSFORMS[meta["transform"]]
 
     def compute():
-        parts = []
-        for f, m in enumerate(models):
-            t = permutation_table(spark, m, train.where(F.col("fold") == f), meta["features"], transform, repeats)
-            parts.append(t.select("feature", F.lit(f).alias("model"), "mean"))
+        def of_fold(f):
+            table = permutation_table(spark, models[f], train.where(F.col("fold") == f), meta["features"], transform, repeats)
+            return table.select("feature", F.lit(f).alias("model"), "mean")
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            parts = list(pool.map(of_fold, range(len(models))))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

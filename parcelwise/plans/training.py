@@ -118,32 +118,17 @@ def load_run(spark: SparkSession, run_dir: str):
     return meta, models
 
 
-def open_listing_scoring(spark: SparkSession, base_dir: str, run_dir: str | None = None,
-                         out_dir: str | None = None) -> DataFrame:
-    """Score open listings with a run's saved fold models, averaging on the price scale.
+def rescore_run(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Score the open listings stored with a run once more, with its saved fold models; prices are averaged in yen.
 
-    The run's own feature table for open listings is used when the run was
-    trained on the same tables; otherwise the recipe is rerun.
+    For listings that arrive later, see ``plans.scoring``, whose runs also save what their features have learned.
     """
-    run_dir = run_dir or trained_run(spark, base_dir)
     meta, models = load_run(spark, run_dir)
-    features, transform = meta["features"], ML.TRANSFORMS[meta["transform"]]
-    if meta.get("base_dir") == base_dir:
-        test = spark.read.parquet(os.path.join(run_dir, "feature_store", "test")).withColumnRenamed("id", "row_id")
-    else:
-        df, _, _ = build_features(spark, base_dir, meta["k"])
-        test = df.where(F.col("split") == "test")
-    test = ML.assemble(test.select("row_id", *features), features)
-    preds = None
-    for m in models:
-        # invert each model's label transform before averaging, never average on the log scale
-        scored = m.transform(test).select("row_id", transform.inverse(F.col("_score")).alias("p"))
-        preds = scored if preds is None else preds.unionByName(scored)
-    out = preds.groupBy("row_id").agg(F.avg("p").alias("predicted")).select(F.col("row_id").alias("id"),
-                                                                          "predicted")
-    path = os.path.join(out_dir or output_dir(spark, "open_listing_scoring"), "predictions")
-    out.write.parquet(path)
-    return spark.read.parquet(path)
+    transform = ML.TRANSFORMS[meta["transform"]]
+    rows = ML.assemble(spark.read.parquet(os.path.join(run_dir, "feature_store", "test")), meta["features"]).select("id", "features")
+    for i, model in enumerate(models):
+        rows = model.setPredictionCol(f"_score{i}").transform(rows)
+    return rows.select("id", (sum(transform.inverse(F.col(f"_score{i}")) for i in range(len(models))) / len(models)).alias("predicted"))
 
 
 def export_submission(preds: DataFrame, path: str) -> None:
@@ -298,42 +283,48 @@ SELECT f.listing_id, f.fold, f.y AS actual, c.a + c.b * f.house_area AS predicte
 # ---------------------------------------------------------------------------
 # Loss variants, segment model and router
 
-LOSSES = ("mse", "mape", "huber", "quantile", "asymmetric")
+def _loss_weight(loss: str, r: Column, alpha: float, delta: float) -> Column:
+    """Weight that turns the squared error of a row with residual ``r`` into the chosen loss."""
+    # near 0, where the weights of an absolute loss have no bound, the loss counts as squared
+    size = F.greatest(F.abs(r), F.lit(0.05))
+    return {"huber": F.least(F.lit(1.0), delta / size),
+            "quantile": F.when(r < 0, alpha).otherwise(1 - alpha) / size,
+            "asymmetric": F.when(r > 0, alpha).otherwise(1 - alpha)}[loss]
+
+
+class ReweightedTrees:
+    """Boosted trees for a loss other than the squared one: a first fit gives the residuals that weigh the rows of the second."""
+
+    def __init__(self, loss: str, alpha: float, delta: float):
+        self.loss, self.alpha, self.delta = loss, alpha, delta
+
+    def fit(self, df: DataFrame):
+        first = ML.gbt_regressor().fit(df).transform(df)
+        weight = _loss_weight(self.loss, F.col("_score") - F.col("_label"), self.alpha, self.delta)
+        return ML.gbt_regressor(weight="_w").fit(first.withColumn("_w", weight).drop("_score"))
 
 
-def loss_weighted_training(spark: SparkSession, base_dir: str, loss: str = "mape", alpha: float = 0.6,
+#: Each loss with its usual alpha, which only the last two use.
+LOSSES = {"mse": 0.5, "mape": 0.5, "huber": 0.5, "quantile": 0.5, "asymmetric": 0.6}
+
+
+def loss_weighted_training(spark: SparkSession, base_dir: str, loss: str = "mape", alpha: float | None = None, delta: float = 1.0,
                            out_dir: str | None = None) -> DataFrame:
-    """Out-of-fold boosted-tree predictions trained under a chosen loss, approximated by row weights.
+    """Out-of-fold predictions of boosted trees trained on the log price under a chosen loss, by weighting rows.
 
-    mse: squared loss; mape: squared loss weighted by 1 / |price|; huber (delta
-    of one yen, so the absolute loss): absolute loss; quantile: absolute loss
-    weighted alpha below and 1 - alpha above a first squared-loss fit;
-    asymmetric: squared loss weighted alpha where the first fit over-predicts.
+    With r the predicted less the actual log price: mse, r squared; huber, squared up to ``delta`` and linear beyond; quantile, abs(r) with
+    weight ``alpha`` where the prediction is too low and 1 - alpha elsewhere; asymmetric, r squared with weight ``alpha`` where it is too
+    high; mape, squared with weight 1 / price.
     """
     if loss not in LOSSES:
-        raise ValueError(f"loss must be one of {LOSSES}")
+        raise ValueError(f"loss must be one of {tuple(LOSSES)}")
+    alpha = LOSSES[loss] if alpha is None else alpha
     table = stage_table(_simple_table(spark, base_dir), "loss")
-    weight = None
-    params: dict = {}
-    if loss == "mape":
-        weight = F.lit(1.0) / F.abs("y")
-    elif loss == "huber":
-        params = {"lossType": "absolute"}
-    elif loss in ("quantile", "asymmetric"):
-        first = ML.cross_fit(table, None, ML.gbt_regressor, F.col("y"), ML.IDENTITY, K)
-        over = first.oof.select("row_id", (F.col("predicted") > F.col("actual")).alias("_over"))
-        table = stage_table(table.join(over, "row_id"), "loss2")
-        if loss == "quantile":
-            weight = F.when(F.col("_over"), 1 - alpha).otherwise(alpha)
-            params = {"lossType": "absolute"}
-        else:
-            weight = F.when(F.col("_over"), alpha).otherwise(1 - alpha)
-    make = (lambda: ML.gbt_regressor(weight="_w", **params)) if weight is not None \
-        else (lambda: ML.gbt_regressor(**params))
-    res = ML.cross_fit(table, None, make, F.col("y"), ML.IDENTITY, K, weight=weight)
-    oof = res.oof.select(F.col("row_id").alias("listing_id"), "fold", "actual", "predicted")
+    weight = 1 / F.col("y") if loss == "mape" else None
+    make = (lambda: ML.gbt_regressor(weight="_w" if loss == "mape" else None)) if loss in ("mse", "mape") else (lambda: ReweightedTrees(loss, alpha, delta))
+    res = ML.cross_fit(table, None, make, F.col("y"), ML.LOG1P, K, weight=weight)
     path = os.path.join(out_dir or output_dir(spark, "loss_weighted_training"), "oof")
-    oof.write.parquet(path)
+    res.oof.select(F.col("row_id").alias("listing_id"), "fold", "actual", "predicted").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -346,14 +337,22 @@ def low_price_flags(spark: SparkSession, base_dir: str, share: float = 0.2) -> D
         "segment", F.coalesce(F.col("money_room") < F.col("_cut"), F.lit(False))).drop("_cut")
 
 
+# Sale prices below this are entry errors; they keep their row, but count as this price in training.
+LEAST_PRICE = 1_000_000.0
+
+
 def low_price_segment_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Out-of-fold predictions of a model trained only on the low-price segment."""
+    """Out-of-fold predictions of a model trained only on the low-price segment.
+
+    The segment is small and its prices are close together, so the trees are shallow and their leaves large.
+    """
     df = low_price_flags(spark, base_dir).where("segment")
     table = df.select(F.col("listing_id").alias("row_id"), fold_of("listing_id", K, SEED).alias("fold"),
                       F.col("money_room").cast("double").alias("y"), *SIMPLE_FEATURES)
     table = stage_table(ML.assemble(table, SIMPLE_FEATURES), "segment")
-    return run_cv(spark, table, lambda: ML.gbt_regressor(maxIter=30, maxDepth=5), K, "low_price_segment_model",
-                  ML.LOG1P, features=SIMPLE_FEATURES, out_dir=out_dir)
+    label = ML.LabelTransform(ML.LOG1P.name, lambda y: F.log1p(F.greatest(y, F.lit(LEAST_PRICE))), ML.LOG1P.inverse)
+    return run_cv(spark, table, lambda: ML.gbt_regressor(maxIter=20, maxDepth=3, stepSize=0.1, minInstancesPerNode=20), K,
+                  "low_price_segment_model", label, features=SIMPLE_FEATURES, out_dir=out_dir)
 
 
 def _binary_report(spark: SparkSession, scored: DataFrame, label: str, prob: str, group: str | None):

@@ -120,18 +120,21 @@ def test_price_model_beats_city_median_and_scoring_matches(spark, sf_dir):
         SELECT avg(abs(y - coalesce(med, gmed)) / y) AS mape FROM f LEFT JOIN m USING (fold, addr1_1, addr1_2)
         JOIN g USING (fold)""").mape[0]
     assert model_mape < base
-    scored = tr.open_listing_scoring(spark, sf_dir, run_dir=out).toPandas()
+    scored = tr.rescore_run(spark, out).toPandas()
     merged = scored.merge(spark.read.parquet(os.path.join(out, "test")).toPandas(), on="id")
     assert len(merged) == n_open
     np.testing.assert_allclose(merged.predicted_x, merged.predicted_y, rtol=1e-9)
 
 
-def test_mape_weighted_loss_not_worse_than_squared(spark, sf_dir):
-    def mape(df):
-        return df.agg(F.avg(F.abs(F.col("actual") - F.col("predicted")) / F.abs("actual"))).first()[0]
-    weighted = mape(tr.loss_weighted_training(spark, sf_dir, loss="mape"))
-    squared = mape(tr.loss_weighted_training(spark, sf_dir, loss="mse"))
-    assert weighted <= squared * 1.02
+def test_each_loss_is_no_worse_than_under_squared_loss(spark, sf_dir):
+    r = F.log1p("predicted") - F.log1p("actual")
+    losses = {"mape": F.abs(F.col("predicted") - F.col("actual")) / F.col("actual"),
+              "huber": F.when(F.abs(r) <= 1, r * r / 2).otherwise(F.abs(r) - 0.5), "quantile": F.abs(r) / 2,
+              "asymmetric": F.when(r > 0, 0.6).otherwise(0.4) * r * r}
+    squared = tr.loss_weighted_training(spark, sf_dir, loss="mse").agg(*[F.avg(v).alias(k) for k, v in losses.items()]).first()
+    for loss, value in losses.items():
+        own = tr.loss_weighted_training(spark, sf_dir, loss=loss)
+        assert own.agg(F.avg(value)).first()[0] <= 1.02 * squared[loss], loss
 
 
 def test_router_ranks_the_segment(spark, sf_dir):

@@ -53,7 +53,8 @@ FORMAT_RULES = (
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("url_login", r"[a-z]+://[^\s/:@]+:[^\s/:@]+@"),
+    # only the start of a run of letters is tried, so that a long run takes linear time
+    Rule("url_login", r"(?<![a-z])[a-z]+://[^\s/:@]+:[^\s/:@]+@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 SPANS = "array<struct<kind:string,start:int,end:int>>"

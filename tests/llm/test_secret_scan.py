@@ -83,3 +83,10 @@ def test_masking_and_odd_tables(spark):
     again = with_secrets(spark.createDataFrame([(t,) for t in out], "text string"))
     assert again.where(F.size("secrets") > 0).count() == 0
     assert with_secrets(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_a_long_run_of_letters_takes_linear_time(spark):
+    # made-up login behind a run of letters that would take hours if every letter started a search
+    text = "https://x.org " + "a" * 1_000_000 + " ftp://me:pw@host"
+    found = with_secrets(spark.createDataFrame([(text,)], "text string")).first().secrets
+    assert [(s.kind, text[s.start:s.end]) for s in found if s.kind == "url_login"] == [("url_login", "ftp://me:pw@")]

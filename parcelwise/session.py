@@ -77,6 +77,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return tempfile.mkdtemp(prefix=f"parcelwise-{job}-")
 
 
+def removed_at_exit(spark: SparkSession, path: str) -> str:
+    """Have a folder that this run makes removed when the session's JVM ends; returns its path."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(folder)  # only a folder that exists can be marked
+    system.deleteOnExit(folder)
+    return path
+
+
 def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -89,6 +98,5 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    removed_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

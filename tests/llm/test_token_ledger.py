@@ -32,3 +32,14 @@ def test_document_table(spark, small_dir):
             docs[r.source, r.lang] += 1
             tokens[r.source, r.lang] += count(r.text)
     assert result(document_token_totals(spark, small_dir)) == {k: (n, tokens[k]) for k, n in docs.items()}
+
+
+def test_half_published_batch_does_not_count(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    changes = spark.createDataFrame([(f"s{i}", "en", "t", 5, 1) for i in range(20)], "source string, lang string, tokenizer string, tokens int, sign int")
+    # what a stop leaves behind: some entries of a batch, without its row in the table of commits
+    (changes.limit(7).selectExpr("'1' as batch", "'lost' as attempt", "source", "lang", "tokenizer", "1L as documents", "5L as tokens")
+     .write.parquet(f"{ledger}/entries"))
+    assert totals(spark, ledger).count() == 0
+    assert commit(ledger, "1", changes) and not commit(ledger, "1", changes)
+    assert result(totals(spark, ledger)) == {(f"s{i}", "en"): (1, 5) for i in range(20)}

@@ -90,3 +90,11 @@ def test_a_long_run_of_letters_takes_linear_time(spark):
     text = "https://x.org " + "a" * 1_000_000 + " ftp://me:pw@host"
     found = with_secrets(spark.createDataFrame([(text,)], "text string")).first().secrets
     assert [(s.kind, text[s.start:s.end]) for s in found if s.kind == "url_login"] == [("url_login", "ftp://me:pw@")]
+
+
+def test_repeated_token_starts_take_linear_time(spark):
+    # made-up tokens; the long run begins a token at every third letter, and none of these is one
+    token = "eyJhbGciOiJI.eyJzdWIiOiIx.c2lnbmF0dXJl"
+    text = "eyJ" * 300_000 + " " + "eyJ" * 300_000 + ".eyJ" + " (" + token + ") " + "eyJ.eyJ" * 100_000 + " x=" + token
+    found = with_secrets(spark.createDataFrame([(text,)], "text string")).first().secrets
+    assert [text[s.start:s.end] for s in found if s.kind == "web_token"] == [token] * 2

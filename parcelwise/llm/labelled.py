@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,19 @@ def sample_texts(docs: DataFrame, labels: DataFrame, rows: int, longest: int) ->
     found = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
              .where(F.char_length("text") <= longest).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows))
     return [(r.text, r.label) for r in found.select("text", "label").collect()]
+
+
+def sample_own_labels(docs: DataFrame, label_col: str, rows: int, longest: int) -> list[tuple[str, object]]:
+    """At most ``rows`` pairs of a text and the label in the same row, labels taking turns, so that rare ones are in the sample.
+
+    Held-out documents, null texts and labels, and texts of over ``longest`` characters are left out. Rows
+    that repeat both text and id count once. Rows are picked by a hash, whatever their order.
+    """
+    label = F.col(label_col).alias("label")
+    known = (docs.where(~held_out()).select("text", label, F.xxhash64("doc_id", "text").alias("print"))
+             .where((F.char_length("text") <= longest) & F.col("label").isNotNull()))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("print"))
+    picked = (known.select("label", "print").distinct().withColumn("turn", turn).where(F.col("turn") <= rows)
+              .orderBy("turn", "print", "label").limit(rows))
+    found = known.join(F.broadcast(picked), ["label", "print"]).groupBy("turn", "print", "label").agg(F.max("text").alias("text"))
+    return [(r.text, r.label) for r in found.orderBy("turn", "print", "label").collect()]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.blocks import joined_bytes, text_blocks
 from parcelwise.llm.chain_field import fit, marginals
-from parcelwise.llm.labelled import held_out, sample_texts
+from parcelwise.llm.labelled import held_out, sample_own_labels
 
 GRAMS = (2, 3, 4)
 GRAM_BUCKETS = 1 << 15
@@ -127,5 +127,5 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
 def document_languages(spark: SparkSession, folder: str, rows: int = 500, longest: int = 20_000) -> DataFrame:
     """Language of every text in ``documents``, learned from at most ``rows`` texts outside the held-out quarter."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text", "lang")
-    model = fit_languages(sample_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), rows, longest))
+    model = fit_languages(sample_own_labels(docs, "lang", rows, longest))
     return with_language(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "language.*")

@@ -3,6 +3,7 @@ from itertools import product
 import numpy as np
 
 from parcelwise.llm.chain_field import marginals
+from parcelwise.llm.labelled import sample_own_labels
 from parcelwise.llm.language_id import document_languages, fit_languages, with_language
 
 
@@ -44,3 +45,14 @@ def test_odd_texts_and_switching(spark):
     assert 0.6 < rows[5].language.score < 0.9 < rows[0].language.score
     assert with_language(docs.limit(0), model).count() == 0
     assert with_language(docs, fit_languages([])).where("language.lang_pred <> 'und'").count() == 0
+
+
+def test_sample_keeps_each_text_with_its_own_label_and_finds_rare_ones(spark):
+    rows = [(i % 5, f"common {i}", "en") for i in range(400)] + [(3, "rare", "de"), (3, "rare", "de"), (None, "no id", "fr")]
+    rows += [(1, None, "en"), (1, "unlabelled", None), (1, "long " * 50, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = sample_own_labels(docs, "lang", 20, 100)
+    assert len(sample) == len(set(sample)) == 20 and {("rare", "de"), ("no id", "fr")} <= set(sample)
+    assert set(sample) <= {(t, lang) for _, t, lang in rows}
+    assert sorted(sample) == sorted(sample_own_labels(docs.repartition(7), "lang", 20, 100))
+    assert sample_own_labels(docs.limit(0), "lang", 20, 100) == []

@@ -74,12 +74,16 @@ def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     corpus distribution is mixed into the trusted one, which bounds the ratio of unseen words at any
     corpus size. Without trusted documents every ratio is zero.
     """
-    good_ids = trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct().withColumn("_good", F.lit(1))
-    # joined before the words are hashed, as texts are smaller than their hashes
-    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(good_ids, "_id", "left")
-    counts = (_hashed(marked, "_text")
-              .select("_row._good", F.explode(F.concat("_hashes", "_pairs")).alias("gram"))
-              .groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("corpus"), F.count("_good").alias("good")).collect())
+    # hashed in partitions of ids at every table size, so the plan never changes as the table grows
+    good_ids = (trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
+                .withColumn("_good", F.lit(1)).hint("shuffle_hash"))
+    # a bucket number takes two bytes, which makes those of a text smaller than the text
+    numbers = F.transform(F.concat("_hashes", "_pairs"), lambda h: _bucket(h).cast("short"))
+    grams = (_hashed(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
+             .select("_row._id", numbers.alias("_buckets")))
+    # a plain explode would have Spark hash every text a second time, to drop those without words before the join
+    counts = (grams.join(good_ids, "_id", "left").select("_good", F.explode_outer("_buckets").alias("bucket")).where("bucket is not null")
+              .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("_good").alias("good")).collect())
     corpus, good = ([0] * BUCKETS for _ in range(2))
     for row in counts:
         corpus[row.bucket], good[row.bucket] = row.corpus, row.good

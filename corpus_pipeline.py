@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), works on all rows of ``docs`` and returns a DataFrame. ``run``
 writes every stage's result as Parquet in the shared checkpoint folder and hands it to the next.
+All stages accept an empty table, and columns besides ``doc_id`` and ``text`` pass through unchanged, whatever
+their names; only ``n_chars`` follows the text.
 """
 
 from __future__ import annotations
@@ -9,23 +11,32 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm import near_duplicates, packing, quality_rules, repeated_passages, secret_scan
 from parcelwise.session import stage_table
 
 
-def _with_text(docs: DataFrame, text) -> DataFrame:
-    """Put a new text in place, and its length where the table has one."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+def _sealed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns packed into one, where none can clash with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("_others"))
+
+
+def _opened(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` again. A new text takes the place of the old one, as does its length where the table has one."""
+    columns = {c: F.col(f"_others.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if text is not None:
+        rows = rows.withColumn("text", text)
+        if "n_chars" in columns:
+            columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows share one verdict."""
     ratios = quality_rules.bucket_log_ratios(docs, quality_rules.good_documents(spark, sf_dir))
-    return quality_rules.judged(docs, ratios).where("kept").select(docs.columns)
+    return _opened(quality_rules.judged(_sealed(docs), ratios).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +48,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 100 bytes or more that occur earlier; a character cut in half goes too."""
-    cut = repeated_passages.without_repeats(docs)
-    return _with_text(cut, repeated_passages.readable("kept")).select(docs.columns)
+    """Remove passages of 100 bytes or more that occur earlier; a character cut in half goes too. A null text becomes empty."""
+    cut = repeated_passages.without_repeats(_sealed(docs))
+    return _opened(cut, docs, repeated_passages.readable("kept"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a placeholder."""
-    found = secret_scan.with_secrets(docs)
-    return _with_text(found, secret_scan.masked("text", "secrets")).select(docs.columns)
+    """Replace credentials in the texts by a placeholder. Every row stays; null texts stay null."""
+    found = secret_scan.with_secrets(_sealed(docs))
+    return _opened(found, docs, secret_scan.masked("text", "secrets"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

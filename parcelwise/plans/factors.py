@@ -145,12 +145,10 @@ def svd_features(spark: SparkSession, base_dir: str, columns: list[str] | None =
 
 def binary_svd(df: DataFrame, codes: str, k: int, out: str) -> DataFrame:
     """Fit on training rows of a code-array column; add the factor array ``out`` to every row."""
-    vocab, gram, n = D.cooccurrence(df.where(E.is_train()), codes)
-    if not vocab:
+    vocabulary, loadings = D.code_loadings(df.where(E.is_train()), codes, k)
+    if not vocabulary:
         return df.withColumn(out, F.array().cast("array<double>"))
-    k = D.sparse_svd_k(n, len(vocab), k)
-    _, vectors = D.top_eigen(gram, k)
-    return D.project_codes(df, codes, vocab, vectors, out, OUT)
+    return D.project_codes(df, codes, vocabulary, loadings, out)
 
 
 def multi_hot_svd(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from parcelwise.operators.decomposition import code_loadings, project_codes
 from parcelwise.plans import factors
 from tests.oracle import assert_same, duck
 
@@ -130,3 +131,16 @@ def test_tfidf_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(factors.tfidf_features(spark, base), duck(base, factors.TFIDF_FEATURES_SQL),
                 ["split", "row_id", "term"], rel=1e-9, abs_=1e-9)
+
+
+def test_codes_beyond_any_gram_matrix(spark):
+    """25,000 codes, of which the first three come in groups of known size and the rest once each."""
+    rows = (spark.range(25_000).selectExpr("array(concat('c', lpad(id, 6, '0'))) as codes")
+            .union(spark.range(900).selectExpr("array(if(id < 500, 'c000000', if(id < 800, 'c000001', 'c000002')))")))
+    vocabulary, loadings = code_loadings(rows, "codes", 3)
+    assert len(vocabulary) == 25_000 and vocabulary == sorted(vocabulary)
+    np.testing.assert_allclose(loadings[:3], np.eye(3), atol=1e-6)
+    np.testing.assert_allclose(loadings[3:], 0, atol=1e-6)
+    asked = spark.createDataFrame([(["c000001", "c000000", "c000001"],), (["new"],), ([],)], "codes array<string>")
+    out = {tuple(r.codes): r.f for r in project_codes(asked, "codes", vocabulary, loadings, "f").collect()}
+    np.testing.assert_allclose([out["c000001", "c000000", "c000001"], out["new",], out[()]], [[1, 1, 0], [0, 0, 0], [0, 0, 0]], atol=1e-6)

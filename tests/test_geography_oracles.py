@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from parcelwise.operators.geo import k_nearest_points, search_levels
+from parcelwise.operators.geo import first_radius, k_nearest_points, nearest_point, search_levels
 from parcelwise.plans import eda
 from parcelwise.plans import geography as geo
 from tests.oracle import assert_same, duck
@@ -80,3 +80,18 @@ def test_k_nearest_in_dense_and_sparse_areas(spark):
     for place in places:
         near = sorted((km(place, p[1:]), p[0]) for p in points)
         assert found.get(place, []) == [i for d, i in near if d <= 5][:7]
+
+
+def test_dense_points_are_searched_in_finer_cubes_with_the_same_answers(spark):
+    rng = random.Random(3)
+    spots = [(35 + rng.random() / 50, 139 + rng.random() / 50) for _ in range(600)]
+    points = spark.createDataFrame([(i, *spots[i % 500]) for i in range(600)], "point_id long, lat double, lon double").withColumn("payload", F.struct("point_id"))
+    places = [(35 + rng.random() / 40, 139 + rng.random() / 40) for _ in range(50)] + [(35.3, 139.3)]
+    assert first_radius(points.withColumnsRenamed({"lat": "_plat", "lon": "_plon"}), [], 1.0) < 1.0
+    got = {(r.lat, r.lon): r.point_id for r in nearest_point(spark.createDataFrame(places, "lat double, lon double"), points, [], max_km=None).collect()}
+
+    def km(a, b):
+        (la, lo), (lb, ob) = ([math.radians(v) for v in p] for p in (a, b))
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((ob - lo) / 2) ** 2))
+
+    assert got == {p: min(range(500), key=lambda i: (km(p, spots[i]), i)) for p in places}

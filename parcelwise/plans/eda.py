@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelwise.functions.columns import haversine_km, price_band, round_half_up_index, safe_div
-from parcelwise.operators.stats import column_statistics, complete_count, exact_percentiles, guarded_corr, lookup, top_k
+from parcelwise.operators.stats import (
+    column_statistics, complete_count, correlation_matrix, exact_percentiles, guarded_corr, lookup, top_k,
+)
+from parcelwise.session import stage_table
 from parcelwise.sources.tables import distinct_listings, open_listings, read_table
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -482,14 +485,12 @@ def target_correlations(spark: SparkSession, base_dir: str, target: str = "money
 def correlated_pairs(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of numeric columns (in table order) with abs(r) strictly above a threshold.
 
-    All pairwise moments come from one pass over the table.
+    The distinct rows are staged once; all pairs come from matrix products over them.
     """
     df = distinct_listings(spark, base_dir)
     cols = numeric_columns(df, exclude=("listing_id",))
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    row = df.agg(*[guarded_corr(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)]).first()
-    out = [(a, b, float(row[f"r{i}"])) for i, (a, b) in enumerate(pairs)
-           if abs(float(row[f"r{i}"])) > threshold]
+    r = correlation_matrix(stage_table(df.select(*cols), "numbers"), cols)
+    out = [(a, b, float(r[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j and abs(r[i, j]) > threshold]
     return spark.createDataFrame(out, "column_a string, column_b string, r double")
 
 

@@ -4,7 +4,7 @@ from statistics import median
 import pytest
 
 from parcelwise.operators.history import earlier_median
-from parcelwise.operators.stats import column_statistics, running_totals
+from parcelwise.operators.stats import column_statistics, correlation_matrix, guarded_corr, running_totals
 from parcelwise.plans import eda
 from tests.oracle import assert_same, duck
 
@@ -42,3 +42,14 @@ def test_earlier_median_of_a_large_key_with_ties(spark):
     got = {(r.k, r.t): r.m for r in earlier_median(df, "k", "t", "v", wanted, "m").collect()}
     plain = {(k, t): [v for a, b, v in rows if a == k and b < t and v is not None] for k in ("big", "small") for t in range(10)}
     assert got == {key: median(values) for key, values in plain.items() if values}
+
+
+def test_correlation_matrix_matches_single_pairs(spark):
+    rows = [(float(i), 5.0, 1e5 + i % 7, None if i % 3 else i * i, float("nan") if i == 4 else 1.0 * i, 3.0 if i < 30 else 4.0 + i, None if i >= 30 else i)
+            for i in range(40)]
+    df = spark.createDataFrame(rows, "a double, constant double, far double, gaps int, odd double, flat_start double, start int")
+    got = correlation_matrix(df, df.columns)
+    pairs = [(i, j) for i in range(len(df.columns)) for j in range(len(df.columns)) if i != j]
+    want = df.agg(*[guarded_corr(df.columns[i], df.columns[j]).alias(f"r{i}_{j}") for i, j in pairs]).first()
+    for (i, j), r in zip(pairs, want):
+        assert got[i, j] == pytest.approx(r, abs=1e-9, nan_ok=True), (df.columns[i], df.columns[j])

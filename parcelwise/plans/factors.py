@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from parcelwise.operators import decomposition as D
 from parcelwise.operators import encoders as E
 from parcelwise.operators.tags import TAG_COLUMNS, TAG_PREFIXES, parse_tags
+from parcelwise.session import stage_table
 from parcelwise.sources.tables import listing_splits
 
 OUT = ["split", "row_id"]
@@ -50,18 +51,20 @@ def fit_tfidf(train: DataFrame, tokens: str, top: int) -> tuple[list[str], list[
 
 
 def _term_count(tokens: str, term: str) -> Column:
-    return F.size(F.filter(tokens, lambda t: t == F.lit(term))).cast("double")
+    return (F.size(tokens) - F.size(F.array_remove(tokens, term))).cast("double")
 
 
 def tfidf_features(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("building_name", "full_address"),
                    top: int = 20) -> DataFrame:
     """L2-normalised TF-IDF weights of the most frequent words, one row per listing and term."""
     df = listing_splits(spark, base_dir, list(columns), k=None).select(*OUT, word_tokens(*columns).alias("tok"))
+    df = stage_table(df, "tokens")  # texts are cut into words once
     vocab, idf = fit_tfidf(df.where(E.is_train()), "tok", top)
     raw = [_term_count("tok", v) * F.lit(w) for v, w in zip(vocab, idf)]
-    norm = F.sqrt(sum((r * r for r in raw), F.lit(0.0)))
-    weights = F.array(*[F.when(norm > 0, r / norm).otherwise(F.lit(0.0)) for r in raw]) if raw \
-        else F.array().cast("array<double>")
+    # each step reads the finished column of the one before, so a word is counted once per listing
+    df = df.select(*OUT, F.array(*raw).cast("array<double>").alias("_raw"))
+    df = df.withColumn("_norm", F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda total, r: total + r * r)))
+    weights = F.transform("_raw", lambda r: F.when(F.col("_norm") > 0, r / F.col("_norm")).otherwise(F.lit(0.0)))
     terms = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
     pairs = F.arrays_zip(terms.alias("term"), weights.alias("weight"))
     return df.select(*OUT, F.explode(pairs).alias("_p")).select(*OUT, "_p.term", "_p.weight")

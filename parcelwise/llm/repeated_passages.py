@@ -35,7 +35,8 @@ from pyspark.sql.types import StringType
 from parcelwise.llm.blocks import joined_bytes, text_blocks
 from parcelwise.session import stage_table
 
-BLOCK_BYTES = 1 << 20
+# The search takes about 90 bytes for each byte of a block, in every Python worker of an executor.
+BLOCK_BYTES = 1 << 18
 HELD_RUNS = 1 << 18
 BATCH_WINDOWS = 1 << 17
 ANCHOR_BYTES = 32

@@ -1,9 +1,13 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from parcelwise.llm import repeated_passages as rp
+from parcelwise.llm.blocks import joined_bytes, text_blocks
 from parcelwise.llm.repeated_passages import SuffixLevels, anchor_runs, document_passages, hot_anchors, split_runs, without_repeats
 
 
@@ -82,3 +86,15 @@ def test_a_line_in_many_texts_is_spread_and_still_settled(spark):
     hot = hot_anchors(docs.selectExpr("doc_id as _doc", "0 as _print", "text as _text"), 100, 20, 1)
     most = lambda anchor, content: np.unique(np.unique(np.stack([anchor, content]), axis=1)[0], return_counts=True)[1].max()
     assert most(*runs[:2]) > 200 and most(*split_runs(data, 100, runs, hot)[:2]) <= 20
+
+
+def test_search_of_a_large_batch_takes_little_memory():
+    letters = np.random.default_rng(5).integers(97, 123, (64, 50_000)).astype(np.uint8)  # texts made up for this test
+    batch = pa.record_batch({"text": [row.tobytes().decode() for row in letters]})
+    rp._powers.cache_clear()
+    tracemalloc.start()
+    for block in text_blocks(batch, "text", rp.BLOCK_BYTES):
+        rp.anchor_runs(*joined_bytes(block.column("text")), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from parcelwise.operators.geo import first_radius, k_nearest_points, nearest_point, search_levels
+from parcelwise.operators.geo import first_radius, k_nearest_points, nearest_point, radius_count, search_levels
 from parcelwise.plans import eda
 from parcelwise.plans import geography as geo
 from tests.oracle import assert_same, duck
@@ -95,3 +95,14 @@ def test_dense_points_are_searched_in_finer_cubes_with_the_same_answers(spark):
         return 2 * 6371 * math.asin(math.sqrt(math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((ob - lo) / 2) ** 2))
 
     assert got == {p: min(range(500), key=lambda i: (km(p, spots[i]), i)) for p in places}
+
+
+def test_radius_count_in_a_dense_area_shuffles_each_location_once(spark):
+    rng = random.Random(4)
+    places = {(35 + round(rng.random() * 0.03, 5), 139 + round(rng.random() * 0.03, 5)): rng.randint(1, 5) for _ in range(1500)}
+    df = spark.createDataFrame([(*p, w) for p, w in places.items()], "lat double, lon double, weight long")
+    counts = radius_count(df, 1.0)
+    got = {(r.lat, r.lon): r["count"] for r in counts.collect()}
+    assert got == {(a, b): sum(w for (c, d), w in places.items() if math.hypot((a - c) * 111, (b - d) * 91) <= 1) for a, b in places}
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1

@@ -144,3 +144,11 @@ def test_codes_beyond_any_gram_matrix(spark):
     asked = spark.createDataFrame([(["c000001", "c000000", "c000001"],), (["new"],), ([],)], "codes array<string>")
     out = {tuple(r.codes): r.f for r in project_codes(asked, "codes", vocabulary, loadings, "f").collect()}
     np.testing.assert_allclose([out["c000001", "c000000", "c000001"], out["new",], out[()]], [[1, 1, 0], [0, 0, 0], [0, 0, 0]], atol=1e-6)
+
+
+def test_loadings_do_not_depend_on_the_order_of_rows(spark):
+    """All codes are equally frequent, so nothing but their names can order them."""
+    sets = [[f"c{(i * j) % 40:02d}" for j in (1, 3, 7)] for i in range(1, 40)]
+    found = [code_loadings(spark.createDataFrame([(c,) for c in rows], "codes array<string>").repartition(n), "codes", 4)
+             for rows, n in ((sets, 1), (sets[::-1], 7), (sets[20:] + sets[:20], 3))]
+    assert all(vocabulary == found[0][0] and np.array_equal(loadings, found[0][1]) for vocabulary, loadings in found)

@@ -106,3 +106,12 @@ def test_radius_count_in_a_dense_area_shuffles_each_location_once(spark):
     assert got == {(a, b): sum(w for (c, d), w in places.items() if math.hypot((a - c) * 111, (b - d) * 91) <= 1) for a, b in places}
     plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange") == 1
+
+
+def test_copies_for_neighbouring_cubes_are_not_broadcast(spark):
+    points = spark.createDataFrame([(i, 30.0 + i, 139.0, (i,)) for i in range(8)], "point_id long, lat double, lon double, payload struct<v:long>")
+    places = spark.createDataFrame([(30.001 + i, 139.001) for i in range(8)], "lat double, lon double")
+    for found in (nearest_point(places, points, [], max_km=1.0), k_nearest_points(places, points, [], 1, 1.0)):
+        assert sorted(r.point_id for r in found.collect()) == list(range(8))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -4,7 +4,7 @@ from statistics import median
 import pytest
 
 from parcelwise.operators.history import earlier_median
-from parcelwise.operators.stats import column_statistics, correlation_matrix, guarded_corr, running_totals
+from parcelwise.operators.stats import BROADCAST_ROWS, column_statistics, correlation_matrix, guarded_corr, lookup, running_totals
 from parcelwise.plans import eda
 from tests.oracle import assert_same, duck
 
@@ -53,3 +53,11 @@ def test_correlation_matrix_matches_single_pairs(spark):
     want = df.agg(*[guarded_corr(df.columns[i], df.columns[j]).alias(f"r{i}_{j}") for i, j in pairs]).first()
     for (i, j), r in zip(pairs, want):
         assert got[i, j] == pytest.approx(r, abs=1e-9, nan_ok=True), (df.columns[i], df.columns[j])
+
+
+@pytest.mark.parametrize("rows, sent", [(10, True), (BROADCAST_ROWS + 1, False)])
+def test_only_short_lookup_tables_are_broadcast(spark, rows, sent):
+    listings = spark.range(BROADCAST_ROWS * 2)
+    found = listings.join(lookup(spark.range(rows).selectExpr("id", "1 AS state")), "id", "left")
+    assert ("BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()) == sent
+    assert found.where("state = 1").count() == rows

@@ -49,14 +49,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 100 bytes or more that occur earlier; a character cut in half goes too. A null text becomes empty."""
-    cut = repeated_passages.without_repeats(_sealed(docs))
-    return _opened(cut, docs, repeated_passages.readable("kept"))
+    cut = repeated_passages.without_repeats(_sealed(docs), as_text=True)
+    return _opened(cut, docs, F.col("kept"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a placeholder. Every row stays; null texts stay null."""
-    found = secret_scan.with_secrets(_sealed(docs))
-    return _opened(found, docs, secret_scan.masked("text", "secrets"))
+    return _opened(_sealed(docs), docs, secret_scan.without_secrets()("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,7 +30,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from parcelwise.llm.blocks import joined_bytes, text_blocks
 from parcelwise.session import stage_table
@@ -38,7 +37,7 @@ from parcelwise.session import stage_table
 # The search takes about 90 bytes for each byte of a block, in every Python worker of an executor.
 BLOCK_BYTES = 1 << 18
 HELD_RUNS = 1 << 18
-BATCH_WINDOWS = 1 << 17
+BATCH_WINDOWS = 1 << 14
 ANCHOR_BYTES = 32
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20240229).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -186,16 +185,21 @@ def repeated_windows(pieces: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
     at = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     start = offsets[piece] + at
     hashes = RollingHash(data).windows(width)[start]
-    ranked = np.sort(hashes)
-    twice = ranked[1:][ranked[1:] == ranked[:-1]]
-    kept = np.isin(hashes, twice)
-    piece, at, start = piece[kept], at[kept], start[kept]
+    # equal windows stay together and in text order, so levels need hold no more than a few hashes' windows at a time
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    twice = np.append(ranked[1:] == ranked[:-1], False)
+    twice[1:] |= twice[:-1]
+    order, ranked = order[twice], ranked[twice]
+    first = np.flatnonzero(_changes(ranked))
     # UTF-8 has no byte 255, so adding one leaves no zero byte, at which string comparison would stop
     views = np.lib.stride_tricks.sliding_window_view(data + np.uint8(1), width)
-    levels, seen = SuffixLevels(), np.zeros(len(start), bool)
-    for i in range(0, len(start), BATCH_WINDOWS):
-        part = slice(i, i + BATCH_WINDOWS)
-        seen[part] = levels.add(np.ascontiguousarray(views[start[part]]).view(f"S{width}").ravel())
+    seen = np.zeros(len(start), bool)
+    for own in np.split(order, first[np.flatnonzero(np.diff(first // BATCH_WINDOWS)) + 1]):
+        levels = SuffixLevels()
+        for i in range(0, len(own), BATCH_WINDOWS):
+            part = own[i:i + BATCH_WINDOWS]
+            seen[part] = levels.add(np.ascontiguousarray(views[start[part]]).view(f"S{width}").ravel())
     return piece[seen], at[seen]
 
 
@@ -301,10 +305,11 @@ def repeated_runs(docs: DataFrame, width: int, id_col: str = "doc_id", text_col:
 
 
 def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text",
-                    hot_runs: int = HOT_RUNS, sampled: int = SAMPLED) -> DataFrame:
+                    hot_runs: int = HOT_RUNS, sampled: int = SAMPLED, as_text: bool = False) -> DataFrame:
     """Cut every byte out of ``docs`` that a string of ``width`` bytes from earlier on covers.
 
-    Adds to the columns of ``docs``: ``kept`` (the bytes left, in order), ``n_removed`` and
+    Adds to the columns of ``docs``: ``kept`` (the bytes left, in order; with ``as_text`` a string, without
+    characters that lost a part), ``n_removed`` and
     ``n_spans`` (the maximal runs of removed bytes). "Earlier" means in a document with a smaller
     id, or further up in the same one. Strings are judged on the input, and never cross documents.
 
@@ -314,7 +319,7 @@ def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", t
     result. Columns of ``docs`` that bear an added name are replaced. ``hot_runs`` and ``sampled``
     (see ``hot_anchors``) change how the work is spread, not the result.
     """
-    @F.arrow_udf("kept binary, n_removed long, n_spans long")
+    @F.arrow_udf(f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         ends = runs.offsets.to_pylist()
         first, count = (np.asarray(runs.values.field(k), dtype=np.int64) for k in ("at", "n"))
@@ -327,11 +332,12 @@ def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", t
                 head = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
                 start, end = start[head], end[np.append(head[1:], b - a) - 1]
             edges = zip([0, *end.tolist()], [*start.tolist(), len(data)])
-            kept.append(b"".join([data[i:j] for i, j in edges]))
+            left = b"".join([data[i:j] for i, j in edges])
+            kept.append(left.decode("utf-8", "ignore") if as_text else left)
             removed.append(int((end - start).sum()))
             spans.append(len(start))
         return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
+            [pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
     runs = (repeated_runs(docs, width, id_col, text_col, hot_runs, sampled).groupBy("_doc", "_print")
             .agg(F.collect_list(F.struct("at", "n")).alias("_runs")))
@@ -340,12 +346,6 @@ def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", t
             .select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in ("kept", "n_removed", "n_spans")], "_cut.*"))
 
 
-@F.arrow_udf(StringType())
-def readable(data: pa.Array) -> pa.Array:
-    """Bytes as text, without characters that lost a part."""
-    return pa.array([x.as_buffer().to_pybytes().decode("utf-8", "ignore") if x.is_valid else None for x in data], pa.string())
-
-
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every text in ``documents`` without its repeated passages, as sizes and a checksum."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")

@@ -157,6 +157,38 @@ def candidates(texts: pa.Array, rules: tuple[Rule, ...]) -> list[np.ndarray]:
     return out
 
 
+def _found(texts: pa.Array, rules: tuple[Rule, ...]) -> pa.ListArray:
+    """The secrets of each text, as ``secret_spans`` describes them."""
+    patterns = _prepared(rules)[0]
+    spans: list[tuple[int, int, int, int]] = []
+    for base in range(0, len(texts), BLOCK_ROWS):
+        block = texts.slice(base, BLOCK_ROWS)
+        for k, rows in enumerate(candidates(block, rules)):
+            rule, search = rules[k], patterns[k].finditer
+            for i, text in zip(rows.tolist(), block.take(pa.array(rows)).to_pylist()):
+                spans += [(base + i, m.start(), k, m.end()) for m in search(text or "")
+                          if m.end(rule.group) - m.start(rule.group) >= rule.least]
+    row, start, kind, end = np.array(sorted(spans), np.int64).reshape(-1, 4).T
+    kinds = pa.array([r.kind for r in rules]).take(pa.array(kind))
+    values = pa.StructArray.from_arrays([kinds, pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["kind", "start", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), values)
+
+
+def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    out = []
+    for text, found in zip(texts, spans):
+        if not found.is_valid or not len(found):
+            out.append(text.as_py())
+            continue
+        text, parts, done = text.as_py(), [], 0
+        for span in found.as_py():
+            if span["start"] >= done:
+                parts += [text[done:span["start"]], "[secret]"]
+            done = max(done, span["end"])
+        out.append("".join([*parts, text[done:]]))
+    return pa.array(out, pa.string())
+
+
 def secret_spans(rules: tuple[Rule, ...] = RULES):
     """UDF from a text to its secrets, ordered by start and then by rule.
 
@@ -165,19 +197,7 @@ def secret_spans(rules: tuple[Rule, ...] = RULES):
     """
     @F.arrow_udf(SPANS)
     def find(texts: pa.Array) -> pa.Array:
-        patterns = _prepared(rules)[0]
-        spans: list[tuple[int, int, int, int]] = []
-        for base in range(0, len(texts), BLOCK_ROWS):
-            block = texts.slice(base, BLOCK_ROWS)
-            for k, rows in enumerate(candidates(block, rules)):
-                rule, search = rules[k], patterns[k].finditer
-                for i, text in zip(rows.tolist(), block.take(pa.array(rows)).to_pylist()):
-                    spans += [(base + i, m.start(), k, m.end()) for m in search(text or "")
-                              if m.end(rule.group) - m.start(rule.group) >= rule.least]
-        row, start, kind, end = np.array(sorted(spans), np.int64).reshape(-1, 4).T
-        kinds = pa.array([r.kind for r in rules]).take(pa.array(kind))
-        values = pa.StructArray.from_arrays([kinds, pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["kind", "start", "end"])
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), values)
+        return _found(texts, rules)
 
     return find
 
@@ -185,18 +205,16 @@ def secret_spans(rules: tuple[Rule, ...] = RULES):
 @F.arrow_udf(StringType())
 def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts with each stretch covered by spans replaced by ``[secret]``; others, null too, are unchanged."""
-    out = []
-    for text, found in zip(texts, spans):
-        if not found.is_valid or not len(found):
-            out.append(text.as_py())
-            continue
-        text, parts, done = text.as_py(), [], 0
-        for span in found.as_py():
-            if span["start"] >= done:
-                parts += [text[done:span["start"]], "[secret]"]
-            done = max(done, span["end"])
-        out.append("".join([*parts, text[done:]]))
-    return pa.array(out, pa.string())
+    return _masked(texts, spans)
+
+
+def without_secrets(rules: tuple[Rule, ...] = RULES):
+    """UDF from a text to the text with its secrets ``masked``: found and replaced in one step, by one Python worker a task."""
+    @F.arrow_udf(StringType())
+    def mask(texts: pa.Array) -> pa.Array:
+        return _masked(texts, _found(texts, rules))
+
+    return mask
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

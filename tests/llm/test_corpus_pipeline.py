@@ -56,3 +56,11 @@ def test_repeats_and_secrets_are_cut_beside_clashing_columns(spark):
     assert cut[4].text == "" and cut[4].n_chars == 0
     masked = {r.doc_id: r for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
     assert "hunter2" not in masked[3].text and masked[3].kept == "z" and masked[4].text is None
+
+
+def test_tasks_need_one_python_worker(spark):
+    """Every further Python step of a stage takes a worker of its own, and its memory, in each task."""
+    docs = spark.createDataFrame([(1, "some words", 10)], "doc_id long, text string, n_chars int")
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.mask_secrets):
+        plan = stage(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1

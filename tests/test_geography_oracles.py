@@ -115,3 +115,11 @@ def test_copies_for_neighbouring_cubes_are_not_broadcast(spark):
         assert sorted(r.point_id for r in found.collect()) == list(range(8))
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_distances_to_points_are_not_sorted(spark):
+    points = spark.createDataFrame([(i, 30.0 + i, 139.0, (i,)) for i in range(3)], "point_id long, lat double, lon double, payload struct<v:long>")
+    places = spark.createDataFrame([(30.001 + i % 3, 139.0 + i / 1e4) for i in range(30)], "lat double, lon double")
+    found = nearest_point(places, points, [], max_km=1.0)
+    assert {(round(r.lat), r.point_id) for r in found.collect()} == {(30 + i, i) for i in range(3)} and found.count() == 30
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()

@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.operators.stats import shuffled_if_long
+
 
 def _with_group_value(df: DataFrame, state: DataFrame, keys: list[str], out: str) -> DataFrame:
     """Join a learned value per group as ``out``; a null key matches a null key."""
     side = state.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("value").alias(out))
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
-    return df.join(side, same, "left").drop(*[f"_key_{k}" for k in keys])
+    return df.join(shuffled_if_long(side), same, "left").drop(*[f"_key_{k}" for k in keys])
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,10 @@ class GroupCount:
     name: str
     keys: list[str]
 
+    def within(self, key: str) -> GroupCount:
+        """The same feature, learned apart for every value of ``key``."""
+        return replace(self, keys=[key, *self.keys])
+
     def learn(self, train: DataFrame) -> DataFrame:
         return train.groupBy(*self.keys).agg(F.count("*").alias("value"))
 
@@ -48,6 +54,10 @@ class GroupMean:
     levels: list[list[str]]
     ratio: bool = False
 
+    def within(self, key: str) -> GroupMean:
+        """The same feature, learned apart for every value of ``key``."""
+        return replace(self, levels=[[key, *level] for level in [*self.levels, []]])
+
     def learn(self, train: DataFrame) -> DataFrame:
         """One row per group of every level, from one pass over the rows; the last level is the whole table."""
         keys = list(dict.fromkeys(k for level in self.levels for k in level))

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +30,17 @@ INPUTS = sorted({*RAW, *CITY, "eki_name1", "building_id"})
 FEATURES = [*RAW, *[f.name for f in LEARNED]]
 
 
+def out_of_fold_features(df: DataFrame, features: list, k: int, path: str) -> DataFrame:
+    """Add ``features`` to every row of ``df`` as learned on the rows of the other folds; what was learned is saved under ``path``.
+
+    A row is copied to each fold it may teach, so that all folds share one join per grouping. A plan with joins of its own
+    for every fold takes much of the driver's memory.
+    """
+    others = F.filter(F.array(*[F.lit(fold) for fold in range(k)]), lambda fold: fold != F.col("fold"))
+    saved = learn_features(df.withColumn("held_out", F.explode(others)), [f.within("held_out") for f in features], path)
+    return saved.apply(df.withColumn("held_out", F.col("fold"))).drop("held_out")
+
+
 def train_scoring_run(spark: SparkSession, base_dir: str, path: str, k: int = 5, seed: int = 42, params: dict | None = None) -> str:
     """Train ``k`` fold models on priced listings and save them under ``path`` with the learned features. Returns ``path``.
 
@@ -39,17 +48,9 @@ def train_scoring_run(spark: SparkSession, base_dir: str, path: str, k: int = 5,
     """
     df = distinct_listings(spark, base_dir, [*INPUTS, "money_room"]).where("money_room > 0")
     df = stage_table(df.withColumns({"fold": fold_of("listing_id", k, seed), "log_price": F.log1p("money_room")}), "scoring")
-
-    def of_fold(fold: int | None) -> DataFrame | None:
-        if fold is None:
-            learn_features(df, LEARNED, os.path.join(path, "features"))
-            return None
-        saved = learn_features(df.where(F.col("fold") != fold), LEARNED, os.path.join(path, "fold_features", f"fold={fold}"))
-        return saved.apply(df.where(F.col("fold") == fold))
-
-    with ThreadPoolExecutor(max_workers=k + 1) as pool:
-        parts = [part for part in pool.map(of_fold, [*range(k), None]) if part is not None]
-    table = ML.assemble(reduce(DataFrame.unionByName, parts), FEATURES).select("listing_id", "fold", F.col("log_price").alias("_label"), "features")
+    learn_features(df, LEARNED, os.path.join(path, "features"))
+    table = ML.assemble(out_of_fold_features(df, LEARNED, k, os.path.join(path, "fold_features")), FEATURES)
+    table = table.select("listing_id", "fold", F.col("log_price").alias("_label"), "features")
     models = ML.fit_folds(materialize(table, "listing_id", "scoring"), lambda: ML.gbt_regressor(**(params or {})), k)
     ML.save_models(models, os.path.join(path, "models"))
     return path
